@@ -235,8 +235,10 @@ def _as_date(d: DateLike):
 
 def _pearson(y: str, x: str) -> Column:
     """Pearson correlation over pairs where both are non-NULL; NULL when undefined."""
-    c = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.round(F.greatest(F.least(c, F.lit(1.0)), F.lit(-1.0)), 3)
+    den = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
+    # least/greatest skip NULLs, so the clamp stays inside the guard.
+    c = F.greatest(F.least(F.regr_sxy(y, x) / den, F.lit(1.0)), F.lit(-1.0))
+    return F.round(F.when(den > 0, c), 3)
 
 
 def benchmark_correlation(index_bars: DataFrame, benchmark: str) -> DataFrame:
