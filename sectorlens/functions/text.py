@@ -21,9 +21,14 @@ def strip_bom(c: Column) -> Column:
     return F.regexp_replace(c, "^﻿", "")
 
 
+# Whitespace trimmed around names and values: space, tab, line feed, vertical
+# tab, form feed and carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
+
+
 def trim_ws(c: Column) -> Column:
     """Trim leading and trailing whitespace of any kind (not only spaces)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITESPACE))
 
 
 def csv_fields(c: Column) -> Column:
@@ -33,16 +38,15 @@ def csv_fields(c: Column) -> Column:
     loses them and doubled quotes inside it become one.  Empty fields stay
     empty strings.  Lines without quotes use a literal split.
     """
-    parts = F.when(F.instr(c, '"') > 0, F.split(c, _COMMA_OUTSIDE_QUOTES, -1)).otherwise(
-        F.split(c, ",", -1)
-    )
-    return F.transform(
-        parts,
+    unquoted = F.transform(
+        F.split(c, _COMMA_OUTSIDE_QUOTES, -1),
         lambda x: F.when(
             x.rlike('^".*"$') & (F.length(x) >= 2),
             F.regexp_replace(x.substr(F.lit(2), F.length(x) - 2), '""', '"'),
         ).otherwise(x),
     )
+    # Most lines carry no quote and take the plain split, which stays in generated code.
+    return F.when(F.instr(c, '"') > 0, unquoted).otherwise(F.split(c, ",", -1))
 
 
 def normalize_header_name(c: Column) -> Column:

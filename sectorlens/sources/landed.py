@@ -78,6 +78,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LINE_COLUMNS)
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread lines over the cluster when the input has fewer splits than cores.
+
+    Parsing is the heaviest per-line work and runs in the scan's tasks.  A
+    large input already has many splits and is left alone; a small one read
+    from a few big row groups is dealt round-robin over the default
+    parallelism so parsing is not held to a handful of tasks.
+    """
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < target:
+        return lines.repartition(target)
+    return lines
+
+
 def header_columns(line_text: Column) -> Column:
     """Normalised header names of a header line, in file order."""
     fields = csv_fields(strip_line_end(strip_bom(line_text)))
@@ -178,12 +192,13 @@ def read_series_files(
     headers = headers.select("file_name", "landed_at", layout.key, *pos_cols)
     # One row per copy: small next to the lines, broadcast when its size allows.
     joined = join_small(
-        data_lines(lines), headers, ["file_name", "landed_at"], row_bytes=96
+        data_lines(spread_lines(lines)), headers, ["file_name", "landed_at"], row_bytes=96
     )
-    fields = csv_fields(F.col("text"))
+    # Split once per line; the picks below read the array column.
+    joined = joined.withColumn("_fields", csv_fields(F.col("text")))
 
     def pick(pos: str) -> Column:
-        return F.when(F.col(pos) > 0, F.try_element_at(fields, F.col(pos)))
+        return F.when(F.col(pos) > 0, F.try_element_at(F.col("_fields"), F.col(pos)))
 
     return joined.select(
         layout.key,
