@@ -13,12 +13,12 @@ _COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 def strip_line_end(c: Column) -> Column:
     """Drop one trailing carriage return (files written with CRLF endings)."""
-    return F.regexp_replace(c, "\r$", "")
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def strip_bom(c: Column) -> Column:
     """Drop a leading byte-order mark."""
-    return F.regexp_replace(c, "^﻿", "")
+    return F.when(c.startswith("﻿"), c.substr(F.lit(2), F.length(c))).otherwise(c)
 
 
 # Whitespace trimmed around names and values: space, tab, line feed, vertical

@@ -9,10 +9,12 @@ Dedupe runs before returns, so a repeated row cannot hide a real move.
 ``clean_bars_dedupe_after`` keeps the older order (returns per landed copy,
 then dedupe) for comparison.
 
-Scale notes: dedupe is a hash aggregate on ``(key, trade_date)`` with
-map-side partial aggregation, so a series that is re-delivered many times is
-spread over many tasks and collapsed before the shuffle; the ordering key is
-a single ``decimal(38,0)`` so that ``max_by`` stays a hash aggregate.
+Scale notes: dedupe is an aggregate on ``(key, trade_date)`` with map-side
+partial aggregation, so a series that is re-delivered many times is spread
+over many tasks and collapsed before the shuffle.  The winner is taken with
+``max_by`` over a ``(landed_at, line_no)`` struct, a sort-based aggregate that
+spills gracefully and measured faster than a hash aggregate over a wide
+decimal ordering key.
 Returns use one window per series, whose size is bounded by the number of
 trading days once duplicates are gone.
 """
@@ -23,14 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from sectorlens.functions.numeric import (
-    INT,
-    cents,
-    dec_int,
-    int_div,
-    pct_change_units,
-    units_to_decimal,
-)
+from sectorlens.functions.numeric import cents, pct_change_units, units_to_decimal
 from sectorlens.functions.parse import parse_date, parse_price, parse_volume
 from sectorlens.sources.landed import INDICES, STOCKS, SeriesLayout, read_series_files
 
@@ -38,26 +33,9 @@ RETURN_TYPE = DecimalType(8, 4)
 RAW_RETURN_TYPE = DecimalType(10, 4)
 MAX_ABS_RETURN_PCT = 50
 
-_LINE_SPAN = 10**19  # line numbers are bigint, below 10^19
-
-
-def arrival_order(landed_at: Column, line_no: Column) -> Column:
-    """Order of a line among all landed lines as one exact ``decimal(38,0)``.
-
-    ``(landed_at, line_no)`` order is kept: the landing time in microseconds
-    is scaled past the whole bigint range of line numbers.
-    """
-    return F.unix_micros(landed_at).cast(INT) * dec_int(_LINE_SPAN) + line_no.cast(INT)
-
-
-def order_landed_at(order: Column) -> Column:
-    """Landing time encoded in an :func:`arrival_order` value."""
-    return F.timestamp_micros(int_div(order, dec_int(_LINE_SPAN)).cast("bigint"))
-
-
-def order_line_no(order: Column) -> Column:
-    """Line number encoded in an :func:`arrival_order` value."""
-    return F.pmod(order, dec_int(_LINE_SPAN)).cast("bigint")
+def arrival_order() -> Column:
+    """Order of a line among all landed lines: by landing time, then line number."""
+    return F.struct("landed_at", "line_no")
 
 
 def coerce_bar_types(raw: DataFrame, layout: SeriesLayout) -> DataFrame:
@@ -93,25 +71,20 @@ def dedupe_latest(valid: DataFrame, layout: SeriesLayout, extra: list[str] | Non
 
     Returns ``key, trade_date, <values>, <extra>, landed_at, line_no,
     candidates`` where ``candidates`` counts the valid rows of that key,
-    identical repeats included.
+    identical repeats included.  Rows tied on ``(landed_at, line_no)`` are
+    copies of one line, so which of them wins does not matter.
     """
     cols = bar_values(layout) + list(extra or [])
-    order = arrival_order(F.col("landed_at"), F.col("line_no"))
-    agg = (
-        valid.withColumn("_order", order)
-        .groupBy(layout.key, "trade_date")
-        .agg(
-            F.max("_order").alias("_order"),
-            *[F.max_by(c, "_order").alias(c) for c in cols],
-            F.count(F.lit(1)).alias("candidates"),
-        )
-    )
+    winner = F.max_by(
+        F.struct(*cols, "landed_at", "line_no"), F.struct("landed_at", "line_no")
+    ).alias("_w")
+    agg = valid.groupBy(layout.key, "trade_date").agg(winner, F.count(F.lit(1)).alias("candidates"))
     return agg.select(
         layout.key,
         "trade_date",
-        *cols,
-        order_landed_at(F.col("_order")).alias("landed_at"),
-        order_line_no(F.col("_order")).alias("line_no"),
+        *[F.col("_w." + c).alias(c) for c in cols],
+        "_w.landed_at",
+        "_w.line_no",
         "candidates",
     )
 
@@ -211,14 +184,12 @@ def revised_bars(valid: DataFrame, layout: SeriesLayout) -> DataFrame:
     ``last_close`` are the closes of the first and last arrival.
     """
     values = F.struct(*bar_values(layout))
-    order = arrival_order(F.col("landed_at"), F.col("line_no"))
     return (
-        valid.withColumn("_order", order)
-        .groupBy(layout.key, "trade_date")
+        valid.groupBy(layout.key, "trade_date")
         .agg(
             F.count_distinct(values).alias("versions"),
-            F.min_by("close", "_order").alias("first_close"),
-            F.max_by("close", "_order").alias("last_close"),
+            F.min_by("close", arrival_order()).alias("first_close"),
+            F.max_by("close", arrival_order()).alias("last_close"),
         )
         .where(F.col("versions") > 1)
     )
