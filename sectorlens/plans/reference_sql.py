@@ -470,6 +470,30 @@ UNION ALL SELECT 'daily_prices', 'symbol_in_master', count(*) FROM stock_bars WH
 UNION ALL SELECT 'sector_index_prices', 'key_unique', coalesce(sum(n), 0) FROM dup_idx
 UNION ALL SELECT 'sector_index_prices', 'name_length', count_if(length(index_name) > 50) FROM index_bars"""
 
+_RAW_VALUES = "f[p_date] AS trade_date, f[p_open] AS open, f[p_high] AS high, f[p_low] AS low, f[p_close] AS close"
+
+READ_STOCK_FILES = "WITH " + _typed("stock") + """
+SELECT symbol, landed_at, line_no, """ + _RAW_VALUES + """, f[p_volume] AS volume FROM stock_raw"""
+
+READ_INDEX_FILES = "WITH " + _typed("index") + """
+SELECT index_name, landed_at, line_no, """ + _RAW_VALUES + """ FROM index_raw WHERE NOT lacks"""
+
+FILE_HEADERS = "WITH " + _typed("stock") + "," + _typed("index") + """
+SELECT 'stock' AS kind, file_name, landed_at, cols AS columns FROM stock_heads
+UNION ALL
+SELECT 'index', file_name, landed_at, cols FROM index_heads"""
+
+CLEAN_STOCK_BARS_DEDUPE_AFTER = "WITH " + _typed("stock") + """,
+v AS (SELECT * FROM stock_typed WHERE trade_date IS NOT NULL AND close_c > 0),
+r AS (SELECT *, lag(close_c) OVER (PARTITION BY symbol, landed_at ORDER BY trade_date, line_no) AS prev_c FROM v)
+SELECT symbol, trade_date, """ + ", ".join(f"{_price(v + '_c')} AS {v}" for v in ("open", "high", "low", "close")) + """,
+       volume_c AS volume,
+       CAST(CAST(CASE WHEN prev_c IS NULL OR 2 * abs(close_c - prev_c) > prev_c THEN NULL
+                 ELSE """ + _pct_units("close_c", "prev_c", 4) + """ END AS DECIMAL(18,0))
+            * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(8,4)) AS daily_return_pct
+FROM r
+QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY landed_at DESC, line_no DESC) = 1"""
+
 # Queries whose reference SQL is above, keyed by the job of the same name.
 REFERENCE_SQL: dict[str, str] = {
     "clean_stock_bars": CLEAN_STOCK_BARS,
@@ -520,4 +544,8 @@ REFERENCE_SQL: dict[str, str] = {
     "leadership_changes": LEADERSHIP_CHANGES,
     "sector_excess_return": SECTOR_EXCESS_RETURN,
     "check_constraints": CHECK_CONSTRAINTS,
+    "read_stock_files": READ_STOCK_FILES,
+    "read_index_files": READ_INDEX_FILES,
+    "file_headers": FILE_HEADERS,
+    "clean_stock_bars_dedupe_after": CLEAN_STOCK_BARS_DEDUPE_AFTER,
 }
