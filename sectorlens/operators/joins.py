@@ -20,17 +20,24 @@ def broadcast_threshold(df: DataFrame) -> int:
 
 
 def join_small(
-    big: DataFrame, small: DataFrame, on: list[str], how: str = "inner", row_bytes: int = 64
+    big: DataFrame,
+    small: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    row_bytes: int = 64,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``big`` with a side expected to be small, broadcasting it only when proven small.
 
-    The small side is counted first; it is broadcast when ``rows * row_bytes``
-    stays under the session's broadcast threshold, and joined with a shuffle
-    otherwise.  ``row_bytes`` is a generous estimate of one row's size.
+    Rows are counted first - those of ``bound`` when given, a cheaper frame
+    with at least as many rows as ``small``, else of ``small`` itself.  The
+    side is broadcast when ``rows * row_bytes`` stays under the session's
+    broadcast threshold, and joined with a shuffle otherwise.  ``row_bytes``
+    is a generous estimate of one row's size.
     """
     limit = broadcast_threshold(big)
     if limit > 0:
-        rows = small.count()
+        rows = (bound if bound is not None else small).count()
         if rows * row_bytes <= limit:
             return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

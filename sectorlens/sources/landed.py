@@ -191,8 +191,13 @@ def read_series_files(
     pos_cols = ["pos_trade_date"] + ["pos_" + c for c in layout.value_columns]
     headers = headers.select("file_name", "landed_at", layout.key, *pos_cols)
     # One row per copy: small next to the lines, broadcast when its size allows.
+    # Header lines bound the number of copies; counting them reads one column.
     joined = join_small(
-        data_lines(spread_lines(lines)), headers, ["file_name", "landed_at"], row_bytes=96
+        data_lines(spread_lines(lines)),
+        headers,
+        ["file_name", "landed_at"],
+        row_bytes=128,
+        bound=lines.where(F.col("line_no") == 1),
     )
     # Split once per line; the picks below read the array column.
     joined = joined.withColumn("_fields", csv_fields(F.col("text")))

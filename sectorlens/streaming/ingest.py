@@ -77,7 +77,7 @@ class BarUpsert:
         if not touched:
             return None
         parts = [incoming]
-        if path_exists(spark, f"{self.table_dir}/_SUCCESS") or path_exists(spark, self.table_dir):
+        if path_exists(spark, self.table_dir):
             current = spark.read.parquet(self.table_dir).where(F.col("bucket").isin(touched))
             parts.append(current.select(*self._columns(), "bucket"))
         rows = parts[0]
