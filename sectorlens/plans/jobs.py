@@ -87,25 +87,46 @@ def invalid_index_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surviving line per stock and date, with the number of candidates."""
     src = MarketSources.read(spark, data_dir)
-    bars = clean.deduped_bars(src.stock_lines, landed.STOCKS, on_missing="error")
+    bars = clean.deduped_bars(src.stock_lines, landed.STOCKS, on_missing="keep")
     return bars.select("symbol", "trade_date", "landed_at", "line_no", "candidates")
 
 
 def revised_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock bars whose deliveries disagree, with the first and final close."""
     src = MarketSources.read(spark, data_dir)
-    valid = clean.valid_bars(src.stock_lines, landed.STOCKS, on_missing="error")
+    valid = clean.valid_bars(src.stock_lines, landed.STOCKS, on_missing="keep")
     return clean.revised_bars(valid, landed.STOCKS)
 
 
-def clean_stock_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed ``daily_prices`` table."""
-    return _market(spark, data_dir).stock_bars
+def _write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` with ``df`` and return the written table."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def clean_stock_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the typed ``daily_prices`` table under ``out_dir`` and return it.
+
+    A stock file copy whose header lacks a required column fails the job.
+    """
+    out_dir = out_dir or new_work_dir(spark, "cleaned")
+    bars = _market(spark, data_dir).stock_bars.sortWithinPartitions("symbol", "trade_date")
+    return _write_table(spark, bars, f"{out_dir}/daily_prices")
 
 
-def clean_index_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed ``sector_index_prices`` table."""
-    return _market(spark, data_dir).index_bars
+def clean_index_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the typed ``sector_index_prices`` table and the skipped-copy report; return the table.
+
+    Copies whose header lacks a required column are written, with the
+    missing names, to ``skipped_index_files`` beside the table.
+    """
+    out_dir = out_dir or new_work_dir(spark, "cleaned")
+    src = MarketSources.read(spark, data_dir)
+    landed.skipped_copies(src.index_lines, landed.INDICES).write.mode("overwrite").parquet(
+        f"{out_dir}/skipped_index_files"
+    )
+    bars = Market(src).index_bars.sortWithinPartitions("index_name", "trade_date")
+    return _write_table(spark, bars, f"{out_dir}/sector_index_prices")
 
 
 def clean_stock_bars_dedupe_after(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +149,11 @@ def masked_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.masked_moves(bars, "symbol")
 
 
-def stock_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock master, verbatim."""
-    return _stock_master_table(MarketSources.read(spark, data_dir).listings)
+def stock_master_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the stock master, verbatim, as the ``stock_master`` table and return it."""
+    out_dir = out_dir or new_work_dir(spark, "cleaned")
+    master = _stock_master_table(MarketSources.read(spark, data_dir).listings)
+    return _write_table(spark, master, f"{out_dir}/stock_master")
 
 
 def pending_series(spark: SparkSession, data_dir: str) -> DataFrame:
