@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sectorlens import BENCHMARK
 from sectorlens.operators.clean import clean_index_bars, clean_stock_bars
 from sectorlens.operators.series import with_sector
+from sectorlens.schemas import LISTINGS, TRACKED_INDICES
 from sectorlens.sources.landed import read_lines
 from sectorlens.sources.master import stock_master_table
 
@@ -18,24 +18,36 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-@dataclass(frozen=True)
 class MarketSources:
-    """The landed inputs: stock and index lines, the stock master and tracked indices."""
+    """The landed inputs of one data folder, each read on first use.
 
-    stock_lines: DataFrame
-    index_lines: DataFrame
-    listings: DataFrame
-    tracked_indices: DataFrame
+    Tables are ``<name>.parquet`` under ``data_dir`` and are read with their
+    declared schemas, so no file footer is opened to infer one.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "MarketSources":
-        """Read ``<name>.parquet`` tables from ``data_dir``."""
-        return cls(
-            stock_lines=read_lines(spark, table_path(data_dir, "stock_lines")),
-            index_lines=read_lines(spark, table_path(data_dir, "index_lines")),
-            listings=spark.read.parquet(table_path(data_dir, "listings")),
-            tracked_indices=spark.read.parquet(table_path(data_dir, "tracked_indices")),
-        )
+        return cls(spark, data_dir)
+
+    @cached_property
+    def stock_lines(self) -> DataFrame:
+        return read_lines(self.spark, table_path(self.data_dir, "stock_lines"))
+
+    @cached_property
+    def index_lines(self) -> DataFrame:
+        return read_lines(self.spark, table_path(self.data_dir, "index_lines"))
+
+    @cached_property
+    def listings(self) -> DataFrame:
+        return self.spark.read.schema(LISTINGS).parquet(table_path(self.data_dir, "listings"))
+
+    @cached_property
+    def tracked_indices(self) -> DataFrame:
+        return self.spark.read.schema(TRACKED_INDICES).parquet(table_path(self.data_dir, "tracked_indices"))
 
 
 class Market:

@@ -22,6 +22,10 @@ LANDED_LINES = StructType(
     ]
 )
 
+LISTINGS = StructType([StructField("symbol", StringType()), StructField("sector", StringType())])
+
+TRACKED_INDICES = StructType([StructField("index_name", StringType())])
+
 STOCK_MASTER = StructType(
     [StructField("symbol", StringType()), StructField("sector", StringType())]
 )

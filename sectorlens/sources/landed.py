@@ -25,6 +25,7 @@ from sectorlens.functions.text import (
     strip_line_end,
 )
 from sectorlens.operators.joins import join_small
+from sectorlens.schemas import LANDED_LINES
 
 LINE_COLUMNS = ("file_name", "landed_at", "line_no", "line_text")
 
@@ -74,8 +75,8 @@ INDICES = SeriesLayout(
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Landed-lines table stored as Parquet at ``path``."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+    """Landed-lines table stored as Parquet at ``path``, read with its declared schema."""
+    return spark.read.schema(LANDED_LINES).parquet(path).select(*LINE_COLUMNS)
 
 
 def spread_lines(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 import re
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from sectorlens.plans.market import Market
 from sectorlens.plans.workspace import list_children, new_work_dir
 from sectorlens.schemas import DAILY_PRICES, SECTOR_INDEX_PRICES
 from sectorlens.sources import sinks
+from sectorlens.sources.landed import read_lines
 from sectorlens.sources.master import pending_series
 from tests.conftest import lines_frame
 
@@ -84,15 +86,19 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _stock_cleaning(spark, small_dir):
+    return clean.clean_stock_bars(read_lines(spark, os.path.join(small_dir, "stock_lines.parquet")))
+
+
 def test_plans_stay_in_the_jvm_and_partition_windows(spark, small_dir):
-    for df in [jobs.clean_stock_bars(spark, small_dir), jobs.rolling_returns(spark, small_dir), jobs.sector_risk_return(spark, small_dir)]:
+    for df in [_stock_cleaning(spark, small_dir), jobs.rolling_returns(spark, small_dir), jobs.sector_risk_return(spark, small_dir)]:
         plan = _plan(df)
         assert not re.search(r"BatchEvalPython|ArrowEvalPython|PythonUDF", plan)
         assert "SinglePartition" not in plan or "Window" not in plan
 
 
 def test_headers_are_broadcast_and_lines_not_shuffled_for_them(spark, small_dir):
-    plan = _plan(jobs.clean_stock_bars(spark, small_dir))
+    plan = _plan(_stock_cleaning(spark, small_dir))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
 
