@@ -147,3 +147,31 @@ def save_analyses(spark: SparkSession, analyses: dict[str, DataFrame], out_dir:
         df.write.mode("overwrite").parquet(path)
         rows.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(rows, "analysis string, rows bigint, path string")
+
+
+# How each analysis is listed when shown: the sort columns of its result.
+DISPLAY_ORDER = {
+    "rolling_returns": [F.asc("symbol"), F.asc("trade_date")],
+    "index_rolling_returns": [F.asc("index_name"), F.asc("trade_date")],
+    "sector_risk_return": [F.desc_nulls_last("approx_annualized_return_pct"), F.asc("sector")],
+    "sector_summary": [F.desc_nulls_last("annualized_return_pct"), F.asc("sector")],
+    "best_worst_in_sector": [F.asc("sector"), F.asc("flag"), F.asc("symbol")],
+    "range_drawdown": [F.asc_nulls_last("max_drawdown_pct"), F.asc("index_name")],
+    "benchmark_correlation": [F.desc_nulls_last("correlation"), F.asc("index_name")],
+    "benchmark_correlation_in_range": [F.asc("index_name")],
+    "monthly_leaders_close": [F.asc("month_start"), F.asc("leading_sector")],
+    "monthly_leaders_sum": [F.asc("month")],
+    "stock_performance": [F.desc_nulls_last("total_return_pct"), F.asc("symbol")],
+    "with_sector": [F.asc("trade_date"), F.asc("symbol")],
+    "index_prices": [F.asc("trade_date"), F.asc("index_name")],
+    "list_sectors": [F.asc("sector")],
+}
+
+
+def display_order(name: str, df: DataFrame) -> DataFrame:
+    """``df`` sorted the way analysis ``name`` is listed; NULL figures go last.
+
+    Only for display: sorting is a global range shuffle, so pipelines that
+    feed further work should leave results unsorted.
+    """
+    return df.orderBy(*DISPLAY_ORDER[name])

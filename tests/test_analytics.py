@@ -172,3 +172,12 @@ def test_drawdowns_match_bruteforce(small_tables):
 def test_monthly_leaders_sum_matches_bruteforce(small_tables):
     got = {r.month: (r.leading_sector, r.return_pct) for r in rotation.monthly_leaders_sum(small_tables["index_bars"], "TALMAR 50").collect()}
     assert got == bruteforce.monthly_leaders_sum(small_tables["indices"], "TALMAR 50")
+
+
+def test_display_order_puts_null_correlations_last(indices):
+    from sectorlens.plans.reports import display_order
+
+    got = [r.index_name for r in display_order("benchmark_correlation", risk.benchmark_correlation(indices, "BENCH")).collect()]
+    assert got == ["DIP", "UP", "FLAT"]
+    dd = [r.index_name for r in display_order("range_drawdown", risk.range_drawdown(indices, IDX_DAYS[0], IDX_DAYS[-1])).collect()]
+    assert dd == ["UP", "DIP", "BENCH", "FLAT"]
