@@ -149,22 +149,22 @@ def save_analyses(spark: SparkSession, analyses: dict[str, DataFrame], out_dir:
     return spark.createDataFrame(rows, "analysis string, rows bigint, path string")
 
 
-# How each analysis is listed when shown: the sort columns of its result.
+# How each analysis is listed when shown: (column, direction) sort keys.
 DISPLAY_ORDER = {
-    "rolling_returns": [F.asc("symbol"), F.asc("trade_date")],
-    "index_rolling_returns": [F.asc("index_name"), F.asc("trade_date")],
-    "sector_risk_return": [F.desc_nulls_last("approx_annualized_return_pct"), F.asc("sector")],
-    "sector_summary": [F.desc_nulls_last("annualized_return_pct"), F.asc("sector")],
-    "best_worst_in_sector": [F.asc("sector"), F.asc("flag"), F.asc("symbol")],
-    "range_drawdown": [F.asc_nulls_last("max_drawdown_pct"), F.asc("index_name")],
-    "benchmark_correlation": [F.desc_nulls_last("correlation"), F.asc("index_name")],
-    "benchmark_correlation_in_range": [F.asc("index_name")],
-    "monthly_leaders_close": [F.asc("month_start"), F.asc("leading_sector")],
-    "monthly_leaders_sum": [F.asc("month")],
-    "stock_performance": [F.desc_nulls_last("total_return_pct"), F.asc("symbol")],
-    "with_sector": [F.asc("trade_date"), F.asc("symbol")],
-    "index_prices": [F.asc("trade_date"), F.asc("index_name")],
-    "list_sectors": [F.asc("sector")],
+    "rolling_returns": [("symbol", "asc"), ("trade_date", "asc")],
+    "index_rolling_returns": [("index_name", "asc"), ("trade_date", "asc")],
+    "sector_risk_return": [("approx_annualized_return_pct", "desc"), ("sector", "asc")],
+    "sector_summary": [("annualized_return_pct", "desc"), ("sector", "asc")],
+    "best_worst_in_sector": [("sector", "asc"), ("flag", "asc"), ("symbol", "asc")],
+    "range_drawdown": [("max_drawdown_pct", "asc"), ("index_name", "asc")],
+    "benchmark_correlation": [("correlation", "desc"), ("index_name", "asc")],
+    "benchmark_correlation_in_range": [("index_name", "asc")],
+    "monthly_leaders_close": [("month_start", "asc"), ("leading_sector", "asc")],
+    "monthly_leaders_sum": [("month", "asc")],
+    "stock_performance": [("total_return_pct", "desc"), ("symbol", "asc")],
+    "with_sector": [("trade_date", "asc"), ("symbol", "asc")],
+    "index_prices": [("trade_date", "asc"), ("index_name", "asc")],
+    "list_sectors": [("sector", "asc")],
 }
 
 
@@ -174,4 +174,7 @@ def display_order(name: str, df: DataFrame) -> DataFrame:
     Only for display: sorting is a global range shuffle, so pipelines that
     feed further work should leave results unsorted.
     """
-    return df.orderBy(*DISPLAY_ORDER[name])
+    keys = [
+        F.asc_nulls_last(c) if way == "asc" else F.desc_nulls_last(c) for c, way in DISPLAY_ORDER[name]
+    ]
+    return df.orderBy(*keys)
