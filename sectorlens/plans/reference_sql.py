@@ -494,6 +494,37 @@ SELECT symbol, trade_date, """ + ", ".join(f"{_price(v + '_c')} AS {v}" for v in
 FROM r
 QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY landed_at DESC, line_no DESC) = 1"""
 
+TRUE_DRAWDOWN_RECOVERY = INDEX_BARS + f""",
+rng AS (
+  SELECT index_name, trade_date, close_c,
+         max(close_c) OVER (PARTITION BY index_name ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak_c
+  FROM index_bars WHERE trade_date BETWEEN {CORRECTION}
+),
+trough AS (
+  SELECT index_name, trade_date AS trough_date, close_c AS trough_c, peak_c FROM rng
+  QUALIFY row_number() OVER (PARTITION BY index_name ORDER BY CAST(close_c AS DOUBLE) / CAST(peak_c AS DOUBLE), trade_date) = 1
+),
+peak AS (
+  SELECT t.index_name, min(r.trade_date) AS peak_date FROM trough t
+  JOIN rng r ON r.index_name = t.index_name AND r.close_c = t.peak_c AND r.trade_date <= t.trough_date
+  GROUP BY t.index_name
+),
+rec AS (
+  SELECT t.index_name, min(b.trade_date) AS recovery_date FROM trough t
+  JOIN index_bars b ON b.index_name = t.index_name AND b.trade_date > t.trough_date AND b.close_c >= t.peak_c
+  WHERE t.trough_c < t.peak_c GROUP BY t.index_name
+),
+cnt AS (
+  SELECT r.index_name, count(*) AS recovery_bars FROM rec r
+  JOIN trough t USING (index_name)
+  JOIN index_bars b ON b.index_name = r.index_name AND b.trade_date > t.trough_date AND b.trade_date <= r.recovery_date
+  GROUP BY r.index_name
+)
+SELECT t.index_name, p.peak_date, """ + _price("t.peak_c") + """ AS peak_close, t.trough_date,
+       """ + _pct_units("t.trough_c", "t.peak_c", 2) + """ / 100.0 AS max_drawdown_pct,
+       rec.recovery_date, cnt.recovery_bars
+FROM trough t JOIN peak p USING (index_name) LEFT JOIN rec USING (index_name) LEFT JOIN cnt USING (index_name)"""
+
 # Queries whose reference SQL is above, keyed by the job of the same name.
 REFERENCE_SQL: dict[str, str] = {
     "clean_stock_bars": CLEAN_STOCK_BARS,
@@ -548,4 +579,5 @@ REFERENCE_SQL: dict[str, str] = {
     "read_index_files": READ_INDEX_FILES,
     "file_headers": FILE_HEADERS,
     "clean_stock_bars_dedupe_after": CLEAN_STOCK_BARS_DEDUPE_AFTER,
+    "true_drawdown_recovery": TRUE_DRAWDOWN_RECOVERY,
 }
