@@ -21,6 +21,7 @@ from sectorlens.operators.series import (
     DateLike,
     align_to_benchmark,
     benchmark_series,
+    date_lit,
     filter_dates,
     sector_indices,
 )
@@ -180,9 +181,7 @@ def true_drawdown_recovery(index_bars: DataFrame, start: DateLike, end: DateLike
     ``recovery_bars`` the bars after the trough up to it.  Everything runs in
     windows over one index's history, so it needs a single shuffle.
     """
-    in_range = (F.col("trade_date") >= F.lit(_as_date(start))) & (
-        F.col("trade_date") <= F.lit(_as_date(end))
-    )
+    in_range = (F.col("trade_date") >= date_lit(start)) & (F.col("trade_date") <= date_lit(end))
     whole = Window.partitionBy("index_name")
     upto = (
         Window.partitionBy("index_name")
@@ -227,12 +226,6 @@ def true_drawdown_recovery(index_bars: DataFrame, start: DateLike, end: DateLike
     )
 
 
-def _as_date(d: DateLike):
-    import datetime as dt
-
-    return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
-
-
 def _pearson(y: str, x: str) -> Column:
     """Pearson correlation over pairs where both are non-NULL; NULL when undefined."""
     den = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 DateLike = str | dt.date
 
 
-def _date(d: DateLike):
+def date_lit(d: DateLike):
+    """A date literal from a ``datetime.date`` or an ISO ``yyyy-MM-dd`` string."""
     return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(d))
 
 
@@ -29,9 +30,9 @@ def filter_dates(df: DataFrame, start: DateLike | None = None, end: DateLike | N
     """Rows with ``trade_date`` in ``[start, end]``; stored returns are kept as they are."""
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col("trade_date") >= _date(start))
+        cond = cond & (F.col("trade_date") >= date_lit(start))
     if end is not None:
-        cond = cond & (F.col("trade_date") <= _date(end))
+        cond = cond & (F.col("trade_date") <= date_lit(end))
     return df.where(cond)
 
 
