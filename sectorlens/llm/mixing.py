@@ -14,16 +14,20 @@ the corpus is handled by many tasks.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-from sectorlens.llm.staging import staged
+from sectorlens.llm.tokens import chunks
 
 WORD = r"[^\x20\x09-\x0D]+"
+_WORD = re.compile(WORD)
 
 
 def capped_targets(sizes: dict, weights: dict, most: int = 3) -> dict:
@@ -145,6 +149,40 @@ def _take_blocks(rows: DataFrame, id_column: str, block_words: int, most: int, s
     return rows.join(spans, "_order", "left").withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
 
 
+def take_spans(mixed: DataFrame, text: str = "text") -> DataFrame:
+    """The mix itself: the rows of :func:`mix_sources` as often, and with the words, as the mix takes them.
+
+    The n-th copy of a row holds the words taken at least n times, from the first such
+    span to the last with the white space between them; words that it skips are left out.
+    Columns that :func:`mix_sources` added go.
+    """
+    columns = [f for f in mixed.schema.fields if f.name not in ("size", "source_size", "target", "taken", "spans")]
+    schema = StructType(columns)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, text):
+            rows, texts = [], []
+            for i, (body, spans) in enumerate(zip(batch.column(text).to_pylist(), batch.column("spans").to_pylist(), strict=True)):
+                words = [m.span() for m in _WORD.finditer(body)]
+                for copy in range(1, max(s["times"] for s in spans) + 1):
+                    own = [(s["start"], s["end"]) for s in spans if s["times"] >= copy]
+                    joined = [own[0]]
+                    for start, end in own[1:]:
+                        if start == joined[-1][1]:
+                            joined[-1] = (joined[-1][0], end)
+                        else:
+                            joined.append((start, end))
+                    rows.append(i)
+                    whole = joined == [(0, len(words))]
+                    texts.append(body if whole else "\n".join(body[words[a][0] : words[b - 1][1]] for a, b in joined))
+            out = batch.take(pa.array(rows, pa.int64()))
+            out = [pa.array(texts, pa.string()) if f.name == text else out.column(f.name) for f in columns]
+            yield pa.RecordBatch.from_arrays(out, schema.names)
+
+    wanted = mixed.where("taken > 0").select(*schema.names, "spans")
+    return wanted.mapInArrow(cut, schema)
+
+
 def source_mix(spark, sf_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, by weights 5, 2, 1 in turn."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "source")
