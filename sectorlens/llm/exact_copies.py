@@ -17,7 +17,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorlens.llm.staging import staged
+from sectorlens.llm.staging import sent_if_small, staged
+
+#: Up to this many groups, of about 100 bytes each, are sent to every executor.
+_SMALL = 500_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -55,7 +58,7 @@ def mark_copies(
         "copy-groups",
     )
     members = docs.select(F.col(id_column).alias("_id"), body.alias(word)).withColumn(key, content_hash(F.col(word)))
-    suspects = members.join(groups.select(key), key, "left_semi")
+    suspects = members.join(sent_if_small(groups.select(key), _SMALL), key, "left_semi")
     mixed = (
         suspects.groupBy(key)
         .agg(F.min(word).alias("_first"), F.max(word).alias("_last"))

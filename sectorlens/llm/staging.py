@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sectorlens.plans.workspace import new_work_dir
 
@@ -16,3 +17,11 @@ def staged(frame: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(frame.sparkSession, purpose)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def sent_if_small(frame: DataFrame, most_rows: int) -> DataFrame:
+    """Mark a stored table for sending to every executor if it has few enough rows.
+
+    A larger table is joined as Spark plans it; the result is the same.
+    """
+    return F.broadcast(frame) if frame.count() <= most_rows else frame
