@@ -77,8 +77,12 @@ def pct_change_rounded(new: Column, old: Column, places: int) -> Column:
 
 
 def pct_change_double(new: Column, old: Column) -> Column:
-    """Unrounded ``(new / old - 1) * 100`` as a double."""
-    return (new.cast("double") / old.cast("double") - 1.0) * 100.0
+    """Unrounded ``(new / old - 1) * 100`` as a double.
+
+    Whole cents are exact as doubles, so prices in equal proportion give the same
+    result to the last bit and ties can be found by comparing.
+    """
+    return (cents(new).cast("double") / cents(old).cast("double") - 1.0) * 100.0
 
 
 def ratio_rounded(num: Column, den: Column, places: int) -> Column:

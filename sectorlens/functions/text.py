@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Splits on commas that are followed by an even number of double quotes, i.e.
-# commas outside quoted fields.  Only used on lines that contain a quote; plain
-# lines take the cheap literal split.
-_COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field and the comma before it, read from left to right without going back.
+# A field that opens with a quote runs to its closing quote, or to the end of the
+# line when that is missing; what follows the closing quote belongs to it.
+_FIELD = ',("(?:[^"]++|"")*+"?+[^,]*+|[^,]*+)'
+
+# The inside of a quoted field, and what follows its closing quote.
+_QUOTED = '(?s)^"((?:[^"]++|"")*+)"?+(.*)$'
 
 
 def strip_line_end(c: Column) -> Column:
@@ -34,15 +37,16 @@ def trim_ws(c: Column) -> Column:
 def csv_fields(c: Column) -> Column:
     """Split one CSV line into its fields as ``array<string>``.
 
-    Commas inside double-quoted fields do not split; a field wrapped in quotes
-    loses them and doubled quotes inside it become one.  Empty fields stay
-    empty strings.  Lines without quotes use a literal split.
+    Commas inside double-quoted fields do not split; a field that opens with a
+    quote loses its quotes and doubled quotes inside it become one.  A quote that
+    is never closed takes the rest of the line.  Empty fields stay empty strings.
+    Lines without quotes use a literal split.
     """
     unquoted = F.transform(
-        F.split(c, _COMMA_OUTSIDE_QUOTES, -1),
+        F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_FIELD), 1),
         lambda x: F.when(
-            x.rlike('^".*"$') & (F.length(x) >= 2),
-            F.regexp_replace(x.substr(F.lit(2), F.length(x) - 2), '""', '"'),
+            x.startswith('"'),
+            F.concat(F.replace(F.regexp_extract(x, _QUOTED, 1), F.lit('""'), F.lit('"')), F.regexp_extract(x, _QUOTED, 2)),
         ).otherwise(x),
     )
     # Most lines carry no quote and take the plain split, which stays in generated code.

@@ -112,14 +112,15 @@ def approx_dataset_counts(prices: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def date_bounds(index_bars: DataFrame, prices: DataFrame) -> DataFrame:
-    """First and last date of the index bars, or of the stock prices when there are none."""
-    idx = index_bars.agg(F.min("trade_date").alias("min_date"), F.max("trade_date").alias("max_date"))
-    stk = prices.agg(F.min("trade_date").alias("min_date"), F.max("trade_date").alias("max_date"))
-    both = idx.withColumn("_rank", F.lit(0)).unionByName(stk.withColumn("_rank", F.lit(1)))
-    best = both.where(F.col("min_date").isNotNull()).agg(
-        F.min_by(F.struct("min_date", "max_date"), "_rank").alias("b")
-    )
-    return best.where(F.col("b").isNotNull()).select("b.min_date", "b.max_date")
+    """First and last date of the index bars, or of the stock prices when there are none.
+
+    The prices are only read in the second case.
+    """
+    bounds = F.min("trade_date").alias("min_date"), F.max("trade_date").alias("max_date")
+    found = index_bars.agg(*bounds).first()
+    if found["min_date"] is None:
+        return prices.agg(*bounds).where(F.col("min_date").isNotNull())
+    return index_bars.sparkSession.createDataFrame([tuple(found)], "min_date date, max_date date")
 
 
 def list_sectors(prices: DataFrame, start: DateLike, end: DateLike) -> DataFrame:

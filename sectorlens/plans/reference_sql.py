@@ -251,7 +251,7 @@ totals AS (
   FROM prices GROUP BY sector, symbol
 ),
 tr AS (
-  SELECT sector, symbol, (CAST(l AS DOUBLE) / CAST(f AS DOUBLE) - 1.0) * 100.0 AS ret,
+  SELECT sector, symbol, (CAST(100 * l AS DOUBLE) / CAST(100 * f AS DOUBLE) - 1.0) * 100.0 AS ret,
          """ + _pct_units("lc", "fc", 2) + """ / 100.0 AS ret2
   FROM totals
 )"""
@@ -271,14 +271,14 @@ FROM tr, ext WHERE ret = hi OR ret = lo"""
 
 ROLLING_RETURNS = STOCK_BARS + """
 SELECT symbol, trade_date, close,
-  (CAST(close AS DOUBLE) / CAST(lag(close, 30) OVER w AS DOUBLE) - 1.0) * 100.0 AS rolling_30d_return_pct,
-  (CAST(close AS DOUBLE) / CAST(lag(close, 90) OVER w AS DOUBLE) - 1.0) * 100.0 AS rolling_90d_return_pct
+  (CAST(100 * close AS DOUBLE) / CAST(100 * lag(close, 30) OVER w AS DOUBLE) - 1.0) * 100.0 AS rolling_30d_return_pct,
+  (CAST(100 * close AS DOUBLE) / CAST(100 * lag(close, 90) OVER w AS DOUBLE) - 1.0) * 100.0 AS rolling_90d_return_pct
 FROM stock_bars WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)"""
 
 INDEX_ROLLING_RETURNS = INDEX_BARS + """
 SELECT index_name, trade_date, close,
-  (CAST(close AS DOUBLE) / CAST(lag(close, 30) OVER w AS DOUBLE) - 1.0) * 100.0 AS rolling_30d_return_pct,
-  (CAST(close AS DOUBLE) / CAST(lag(close, 90) OVER w AS DOUBLE) - 1.0) * 100.0 AS rolling_90d_return_pct
+  (CAST(100 * close AS DOUBLE) / CAST(100 * lag(close, 30) OVER w AS DOUBLE) - 1.0) * 100.0 AS rolling_30d_return_pct,
+  (CAST(100 * close AS DOUBLE) / CAST(100 * lag(close, 90) OVER w AS DOUBLE) - 1.0) * 100.0 AS rolling_90d_return_pct
 FROM index_bars WINDOW w AS (PARTITION BY index_name ORDER BY trade_date)"""
 
 _POOLED = """,
@@ -410,7 +410,7 @@ mc AS (
   FROM index_bars WHERE index_name <> {BENCH} GROUP BY ALL
 ),
 mr AS (
-  SELECT index_name, month_start, (CAST(l AS DOUBLE) / CAST(f AS DOUBLE) - 1.0) * 100.0 AS month_return_pct,
+  SELECT index_name, month_start, (CAST(100 * l AS DOUBLE) / CAST(100 * f AS DOUBLE) - 1.0) * 100.0 AS month_return_pct,
          {_pct_units("lc", "fc", 2)} / 100.0 AS r2
   FROM mc
 )"""

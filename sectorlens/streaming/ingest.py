@@ -18,12 +18,16 @@ Progress lives in the stream's checkpoint.  A batch that is replayed after a
 failure is harmless: the merge is idempotent (keeping the last arrival of a
 set that already contains it changes nothing), and a complete staged copy
 of that batch is reused so that an interrupted swap is finished from
-durable data.  The maintained table therefore equals the batch cleaner's
+durable data.  Staged copies belong to one stream: after a reset of its
+checkpoint none is reused.  The number of buckets is stored beside the table, and
+another number is refused.  The maintained table therefore equals the batch cleaner's
 output on all lines consumed so far, however often the job stops.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,6 +61,7 @@ class BarUpsert:
         buckets: int = 64,
         on_missing: str = "skip",
         report_dir: str | None = None,
+        checkpoint_dir: str | None = None,
     ):
         self.layout = layout
         self.table_dir = table_dir.rstrip("/")
@@ -64,6 +69,22 @@ class BarUpsert:
         self.buckets = buckets
         self.on_missing = on_missing
         self.report_dir = report_dir.rstrip("/") if report_dir else None
+        self.checkpoint_dir = checkpoint_dir.rstrip("/") if checkpoint_dir else None
+
+    def _stream_id(self, spark: SparkSession) -> str:
+        """The id that the stream's checkpoint got when it was made."""
+        if not self.checkpoint_dir:
+            return "stream"
+        return json.loads(spark.read.text(f"{self.checkpoint_dir}/metadata").first()[0])["id"]
+
+    def _check_buckets(self, spark: SparkSession) -> None:
+        """Store the number of buckets with a new table; refuse another one later."""
+        layout = f"{self.table_dir}-layout"
+        if not path_exists(spark, f"{layout}/_SUCCESS"):
+            spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").json(layout)
+        stored = spark.read.schema("buckets int").json(layout).first()["buckets"]
+        if stored != self.buckets:
+            raise ValueError(f"the table has {stored} buckets, not {self.buckets}")
 
     def _columns(self) -> list[str]:
         return [self.layout.key, "trade_date"] + clean.bar_values(self.layout) + STATE_COLUMNS_EXTRA
@@ -91,7 +112,8 @@ class BarUpsert:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stage = f"{self.staging_dir}/batch={batch_id}"
+        self._check_buckets(spark)
+        stage = f"{self.staging_dir}/{self._stream_id(spark)}/batch={batch_id}"
         made_here = False
         if not path_exists(spark, f"{stage}/_SUCCESS"):
             if self.report_dir and self.layout is INDICES:
@@ -108,6 +130,8 @@ class BarUpsert:
             "bucket"
         ).parquet(self.table_dir)
         if made_here:
+            # Without its marker a copy that is only partly deleted is never taken for a whole one.
+            remove_own_folder(spark, f"{stage}/_SUCCESS")
             remove_own_folder(spark, stage)
 
 
@@ -134,6 +158,7 @@ def start_ingest(
         buckets=buckets,
         on_missing=on_missing,
         report_dir=f"{work_dir}/skipped",
+        checkpoint_dir=f"{work_dir}/checkpoint",
     )
     lines = (
         spark.readStream.schema(LANDED_LINES)

@@ -118,3 +118,22 @@ def test_ratio_rounded(spark):
     df = spark.createDataFrame([(5, 2), (-5, 2), (1, 3), (7, 0)], "n bigint, d bigint")
     got = [r.x for r in df.select(ratio_rounded(F.col("n"), F.col("d"), 0).alias("x")).collect()]
     assert got == [3.0, -3.0, 0.0, None]
+
+
+def test_fields_agree_with_the_csv_module(spark):
+    """Lines made up for the test: open, doubled and very many quotes."""
+    import csv
+
+    from sectorlens.functions.text import csv_fields
+
+    lines = [
+        '2021-01-04,100,101,99,100,5,"cut off, here',
+        '"a ""b"" c",,"","x"y,z"w',
+        ",".join(f'"f{i}"' for i in range(20_000)),
+        '1,"' + "long, text " * 5_000 + '",2',
+        "a,,b,",
+        '"',
+    ]
+    got = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, x string")
+    got = [r.f for r in got.select("i", csv_fields(F.col("x")).alias("f")).orderBy("i").collect()]
+    assert got == [next(csv.reader([x])) for x in lines]
