@@ -6,8 +6,8 @@ recompression (see :mod:`sectorlens.llm.recompression`) first tells where repeat
 can be at all:
 
 1. Every document is parsed into symbols.  A symbol whose support lies inside a window
-   occurs wherever the window does, so a window with a symbol that only one document
-   has is not repeated.  Whole documents get a symbol too, which finds copies.
+   occurs, with the same support, wherever the window does, so a window with a symbol
+   that only one document has is not repeated.  Whole documents get a symbol too, which finds copies.
 2. The windows that are left are compared exactly, by 128 bits of hash, and each
    learns the smallest id that has it.
 3. Words inside windows with a smaller id are removed.
@@ -28,7 +28,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from sectorlens.llm.recompression import Symbols, recompress
 from sectorlens.llm.staging import staged
-from sectorlens.llm.tokens import chunks, hash_words, window_hashes
+from sectorlens.llm.tokens import chunks, combine, hash_words, range_hashes, window_hashes
 
 _BASES = 0x9E3779B97F4A7C1D, 0xC2B2AE3D27D4EB4F
 _NO_ID = (1 << 63) - 1
@@ -39,9 +39,14 @@ _PLACE_BITS = 36
 
 
 def _evidence(words: np.ndarray, rows: np.ndarray, window: int, rounds: int) -> tuple[Symbols, np.ndarray]:
-    """Symbols whose support fits into a window of their text, and each one's number in its text."""
+    """Symbols whose support fits into a window of their text, and each one's number in its text.
+
+    Short symbols of common words are everywhere, so each symbol's name gets the words
+    of its support added: where a window occurs, they do too.
+    """
     s = recompress(words, np.repeat(np.arange(len(rows) - 1), np.diff(rows)), rounds)
     s = s.take((s.high - s.low <= window) & (s.low >= rows[s.text]) & (s.high <= rows[s.text + 1]))
+    s.name = combine(s.name, range_hashes(words, s.low, s.high, _BASES[0]))
     return s, np.arange(len(s.text)) - np.searchsorted(s.text, s.text)
 
 

@@ -114,16 +114,18 @@ def hash_words(column: pa.Array, lower_ascii: bool = False) -> tuple[np.ndarray,
     return hash_spans(data, starts, ends, lower_ascii), rows
 
 
-def window_hashes(words: np.ndarray, width: int, base: int) -> np.ndarray:
-    """Hash of every run of ``width`` consecutive values (len(words) - width + 1 of them)."""
-    n = len(words) - width + 1
-    if n <= 0:
-        return np.empty(0, _U64)
-    size = 1 << len(words).bit_length()
-    up, down = powers(base, max(size, 1 << 16))
+def range_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+    """Hash of the values from each start up to its end (excluded)."""
+    up, down = powers(base, max(1 << len(words).bit_length(), 1 << 16))
     sums = np.zeros(len(words) + 1, _U64)
     np.cumsum(words * up[: len(words)], out=sums[1:])
-    return mix((sums[width:] - sums[:n]) * down[:n])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def window_hashes(words: np.ndarray, width: int, base: int) -> np.ndarray:
+    """Hash of every run of ``width`` consecutive values (len(words) - width + 1 of them)."""
+    starts = np.arange(max(0, len(words) - width + 1))
+    return range_hashes(words, starts, starts + width, base)
 
 
 def chunks(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
