@@ -125,10 +125,11 @@ def shard_by_bytes(
 def byte_shards(spark, sf_dir: str) -> DataFrame:
     """All documents in 16 shards of near equal bytes."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    docs = docs.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
     return shard_by_bytes(docs, 16).select(
         "doc_id",
         "size",
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
