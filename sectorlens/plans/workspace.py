@@ -2,8 +2,8 @@
 
 Intermediate and output folders live under the cluster's shared checkpoint
 folder (``spark.checkpoint.dir``) when the session names one, otherwise
-under the session's warehouse folder.  Nothing is ever written to a
-machine-local temporary folder.
+under the session's warehouse folder.  On a cluster both must be shared by all
+executors.
 """
 
 from __future__ import annotations
