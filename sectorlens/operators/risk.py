@@ -159,6 +159,29 @@ def range_drawdown(index_bars: DataFrame, start: DateLike, end: DateLike) -> Dat
     )
 
 
+def sector_portfolio_drawdown(
+    prices: DataFrame, index_bars: DataFrame, sector_index: DataFrame, start: DateLike, end: DateLike
+) -> DataFrame:
+    """Fall of an equal-weight portfolio of each sector's stocks, beside that of the sector's index.
+
+    The portfolio moves by the mean stored return of each date after the sector's first in
+    range; like :func:`range_drawdown`, the fall is from the highest to the lowest level in any order.
+    ``sector_index`` names the index of a sector (``sector, index_name``).
+    """
+    held = filter_dates(prices, start, end)
+    stocks = held.groupBy("sector").agg(F.count_distinct("symbol").alias("stocks"))
+    daily = held.groupBy("sector", "trade_date").agg((F.sum(_R).cast("double") / F.count(_R)).alias("_mean"))
+    so_far = Window.partitionBy("sector").orderBy("trade_date")
+    move = F.when(F.row_number().over(so_far) > 1, 1.0 + F.col("_mean") / 100.0)
+    level = F.coalesce(F.product("_move").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lit(1.0))
+    fall = daily.withColumn("_move", move).withColumn("_level", level).groupBy("sector").agg(
+        F.round((F.min("_level") / F.max("_level") - 1.0) * 100.0, 2).alias("portfolio_drawdown_pct")
+    )
+    indices = range_drawdown(index_bars, start, end).select("index_name", F.col("max_drawdown_pct").alias("index_drawdown_pct"))
+    out = stocks.join(fall, "sector").join(sector_index, "sector", "left").join(indices, "index_name", "left")
+    return out.select("sector", "stocks", "portfolio_drawdown_pct", "index_name", "index_drawdown_pct")
+
+
 def running_peak(index_bars: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     """Highest close of each index from ``start`` up to each bar in range."""
     w = (
@@ -296,6 +319,7 @@ __all__ = [
     "sector_avg_return",
     "sector_excess_return",
     "sector_indices",
+    "sector_portfolio_drawdown",
     "sector_risk_return",
     "sector_summary",
     "sector_volatility",

@@ -98,6 +98,22 @@ def leadership_changes(leaders: DataFrame) -> DataFrame:
     )
 
 
+def leader_streaks(leaders: DataFrame) -> DataFrame:
+    """Runs of neighbouring months with the same leader: who, first and last month, number of months.
+
+    Months missing from ``leaders`` don't end a run.  Like :func:`leadership_changes`, the
+    ordered windows see one row per month.
+    """
+    w = Window.orderBy("month")
+    new = F.coalesce(F.lag("leading_sector").over(w) != F.col("leading_sector"), F.lit(True)).cast("int")
+    runs = leaders.select("month", "leading_sector", new.alias("_new")).withColumn("_run", F.sum("_new").over(w))
+    return (
+        runs.groupBy("_run", "leading_sector")
+        .agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count(F.lit(1)).alias("months"))
+        .drop("_run")
+    )
+
+
 def sector_month_heatmap(index_bars: DataFrame, benchmark: str) -> DataFrame:
     """Month by sector-index grid of close-to-close monthly returns rounded to 2 places.
 

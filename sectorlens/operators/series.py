@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DateLike = str | dt.date
@@ -69,16 +69,14 @@ def index_prices(index_bars: DataFrame) -> DataFrame:
 def align_to_benchmark(index_bars: DataFrame, benchmark: str) -> DataFrame:
     """Each sector-index bar with the benchmark's return on the same date.
 
-    Dates the benchmark lacks drop; there is no nearest-date matching.  The
-    benchmark side has one row per trading date.
+    Dates the benchmark lacks drop; there is no nearest-date matching.  A window over
+    the bars of each date (one per index) brings the two together, so the bars are computed once.
     """
-    bench = benchmark_series(index_bars, benchmark).select(
-        "trade_date", F.col("daily_return_pct").alias("benchmark_return_pct")
-    )
-    return sector_indices(index_bars, benchmark).select(
-        "index_name", "trade_date", "daily_return_pct"
-    ).join(bench, "trade_date", "inner").select(
-        "index_name", "trade_date", "daily_return_pct", "benchmark_return_pct"
+    own = F.when(F.col("index_name") == benchmark, F.struct("daily_return_pct"))
+    found = F.max(own).over(Window.partitionBy("trade_date"))
+    bars = index_bars.select("index_name", "trade_date", "daily_return_pct").withColumn("_benchmark", found)
+    return sector_indices(bars, benchmark).where(F.col("_benchmark").isNotNull()).select(
+        "index_name", "trade_date", "daily_return_pct", F.col("_benchmark.daily_return_pct").alias("benchmark_return_pct")
     )
 
 

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorlens import BENCHMARK
-from sectorlens.operators import clean, performance, risk, rotation, series
+from sectorlens.operators import adjustments, clean, performance, risk, rotation, series
 from sectorlens.operators.quality import check_constraints as _check_constraints
-from sectorlens.plans import reports, tables
-from sectorlens.plans.market import Market, MarketSources
+from sectorlens.plans import reports, summaries, tables
+from sectorlens.plans.market import Market, MarketSources, StagedMarket
 from sectorlens.plans.workspace import new_work_dir
 from sectorlens.sources import landed, sinks
+from sectorlens.sources.master import index_master_coverage as _index_master_coverage
 from sectorlens.sources.master import pending_series as _pending_series
 from sectorlens.sources.master import stock_master_table as _stock_master_table
 
@@ -35,6 +36,11 @@ def _market(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> M
     return Market.read(spark, data_dir, benchmark)
 
 
+def _staged_market(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> Market:
+    """For jobs that use a cleaned table more than once."""
+    return StagedMarket.read(spark, data_dir, benchmark)
+
+
 # --- Ingest: reading, typing and cleaning landed files -------------------------------
 
 
@@ -162,6 +168,12 @@ def pending_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pending_series(src.listings, src.tracked_indices, src.stock_lines, src.index_lines)
 
 
+def index_master_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tracked index the number of landed copies, of skipped ones and of cleaned bars."""
+    m = _market(spark, data_dir)
+    return _index_master_coverage(m.sources.tracked_indices, m.sources.index_lines, m.index_bars)
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation counts of the ten table constraints over freshly cleaned tables."""
     m = _market(spark, data_dir)
@@ -190,7 +202,7 @@ UNION ALL SELECT 'sector_index_prices', COUNT(*) FROM sector_index_prices
 
 def run_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_SQL) -> DataFrame:
     """Run ``sql`` with the three cleaned tables registered under their names."""
-    m = _market(spark, data_dir)
+    m = _staged_market(spark, data_dir)
     tables.register_tables(
         {"stock_master": m.master, "daily_prices": m.stock_bars, "sector_index_prices": m.index_bars}
     )
@@ -297,6 +309,17 @@ def benchmark_period_return(
     return performance.benchmark_period_return(m.index_bars, benchmark, start, end)
 
 
+def adjusted_stock_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned stock bar with its close adjusted for later splits and dividends."""
+    m = _market(spark, data_dir)
+    return adjustments.adjusted_bars(m.stock_bars, m.sources.corporate_actions)
+
+
+def adjusted_stock_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total return and deepest fall of every listed stock, splits and dividends included."""
+    return adjustments.adjusted_performance(adjusted_stock_bars(spark, data_dir), _market(spark, data_dir).master)
+
+
 # --- Risk ---------------------------------------------------------------------------------
 
 
@@ -356,6 +379,14 @@ def defensive_sectors(
     return risk.defensive_sectors(m.index_bars, benchmark, start, end)
 
 
+def sector_drawdown_from_stocks(
+    spark: SparkSession, data_dir: str, start: str = CORRECTION_WINDOW[0], end: str = CORRECTION_WINDOW[1]
+) -> DataFrame:
+    """How far equal-weight sector portfolios fell in a correction, beside the sectors' indices."""
+    m = _staged_market(spark, data_dir)
+    return risk.sector_portfolio_drawdown(m.prices, m.index_bars, m.sources.sector_indices, start, end)
+
+
 # --- Rotation -----------------------------------------------------------------------------
 
 
@@ -380,6 +411,11 @@ def leadership_changes(spark: SparkSession, data_dir: str, benchmark: str = BENC
     return rotation.leadership_changes(leaders)
 
 
+def monthly_leader_streaks(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
+    """How long each leading sector index kept the lead."""
+    return rotation.leader_streaks(rotation.monthly_leaders_sum(_market(spark, data_dir).index_bars, benchmark))
+
+
 def sector_month_heatmap(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
     return rotation.sector_month_heatmap(_market(spark, data_dir).index_bars, benchmark)
 
@@ -389,19 +425,37 @@ def sector_month_heatmap(spark: SparkSession, data_dir: str, benchmark: str = BE
 
 def market_overview(spark: SparkSession, data_dir: str, start: str = REVIEW_WINDOW[0], end: str = REVIEW_WINDOW[1]) -> DataFrame:
     """The overview page as one long frame (see :func:`reports.page_frame`)."""
-    return reports.page_frame(reports.market_overview(_market(spark, data_dir), start, end))
+    return reports.page_frame(reports.market_overview(_staged_market(spark, data_dir), start, end))
 
 
 def sector_deep_dive(
     spark: SparkSession, data_dir: str, sector: str = DEEP_DIVE_SECTOR, start: str = REVIEW_WINDOW[0], end: str = REVIEW_WINDOW[1]
 ) -> DataFrame:
     """The sector page as one long frame."""
-    return reports.page_frame(reports.sector_deep_dive(_market(spark, data_dir), sector, start, end))
+    return reports.page_frame(reports.sector_deep_dive(_staged_market(spark, data_dir), sector, start, end))
 
 
 def rotation_report(spark: SparkSession, data_dir: str, start: str = REVIEW_WINDOW[0], end: str = REVIEW_WINDOW[1]) -> DataFrame:
     """The rotation page as one long frame."""
-    return reports.page_frame(reports.rotation_report(_market(spark, data_dir), start, end))
+    return reports.page_frame(reports.rotation_report(_staged_market(spark, data_dir), start, end))
+
+
+def dashboard_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data of all three pages as they open: the data's own date range, every sector."""
+    return summaries.dashboard_pages(_staged_market(spark, data_dir))
+
+
+def findings_memo(spark: SparkSession, data_dir: str, start: str = CORRECTION_WINDOW[0], end: str = CORRECTION_WINDOW[1]) -> DataFrame:
+    """The headline findings in one row."""
+    return summaries.findings_memo(_staged_market(spark, data_dir), start, end)
+
+
+def analysis_listings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: str = CORRECTION_WINDOW[0], end: str = CORRECTION_WINDOW[1]
+) -> DataFrame:
+    """Save the six stored analyses in the order they are shown in, and return them with positions."""
+    out_dir = out_dir or new_work_dir(spark, "listings")
+    return summaries.analysis_listings(_staged_market(spark, data_dir), start, end, out_dir)
 
 
 def run_all_analyses(

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sectorlens import BENCHMARK
 from sectorlens.operators.clean import clean_index_bars, clean_stock_bars
 from sectorlens.operators.series import with_sector
-from sectorlens.schemas import LISTINGS, TRACKED_INDICES
+from sectorlens.plans.workspace import new_work_dir
+from sectorlens.schemas import CORPORATE_ACTIONS, LISTINGS, SECTOR_INDICES, TRACKED_INDICES
 from sectorlens.sources.landed import read_lines
 from sectorlens.sources.master import stock_master_table
 
@@ -49,6 +50,14 @@ class MarketSources:
     def tracked_indices(self) -> DataFrame:
         return self.spark.read.schema(TRACKED_INDICES).parquet(table_path(self.data_dir, "tracked_indices"))
 
+    @cached_property
+    def sector_indices(self) -> DataFrame:
+        return self.spark.read.schema(SECTOR_INDICES).parquet(table_path(self.data_dir, "sector_indices"))
+
+    @cached_property
+    def corporate_actions(self) -> DataFrame:
+        return self.spark.read.schema(CORPORATE_ACTIONS).parquet(table_path(self.data_dir, "corporate_actions"))
+
 
 class Market:
     """Cleaned tables derived from :class:`MarketSources`, built lazily.
@@ -83,6 +92,26 @@ class Market:
         return with_sector(self.stock_bars, self.master)
 
 
+class StagedMarket(Market):
+    """A :class:`Market` that writes each cleaned table on first use and reads it from then on.
+
+    For jobs of several analyses: each source is cleaned once, whatever they ask for.
+    """
+
+    def _staged(self, name: str, bars: DataFrame) -> DataFrame:
+        path = new_work_dir(self.sources.spark, name)
+        bars.write.parquet(path)
+        return self.sources.spark.read.schema(bars.schema).parquet(path)
+
+    @cached_property
+    def stock_bars(self) -> DataFrame:
+        return self._staged("daily_prices", clean_stock_bars(self.sources.stock_lines))
+
+    @cached_property
+    def index_bars(self) -> DataFrame:
+        return self._staged("sector_index_prices", clean_index_bars(self.sources.index_lines))
+
+
 class StoredMarket(Market):
     """A :class:`Market` whose three tables are read from published Parquet tables."""
 

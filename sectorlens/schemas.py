@@ -26,6 +26,18 @@ LISTINGS = StructType([StructField("symbol", StringType()), StructField("sector"
 
 TRACKED_INDICES = StructType([StructField("index_name", StringType())])
 
+SECTOR_INDICES = StructType([StructField("sector", StringType()), StructField("index_name", StringType())])
+
+CORPORATE_ACTIONS = StructType(
+    [
+        StructField("symbol", StringType()),
+        StructField("ex_date", DateType()),
+        StructField("action", StringType()),
+        StructField("amount", DecimalType(12, 4)),
+        StructField("announced_at", TimestampType()),
+    ]
+)
+
 STOCK_MASTER = StructType(
     [StructField("symbol", StringType()), StructField("sector", StringType())]
 )

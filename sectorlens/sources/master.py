@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorlens.functions.text import file_key
+from sectorlens.sources.landed import INDICES, skipped_copies
+
 
 def stock_master_table(listings: DataFrame) -> DataFrame:
     """``(symbol, sector)`` copied verbatim from the landed stock master.
@@ -48,3 +51,22 @@ def pending_series(
         ),
     ).join(index_files, "file_name", "left_anti")
     return stocks.unionByName(indices).select("kind", "series_name")
+
+
+def index_master_coverage(tracked_indices: DataFrame, index_lines: DataFrame, index_bars: DataFrame) -> DataFrame:
+    """Per tracked index ``copies``, ``skipped_copies`` and ``bars``; 0 where nothing landed.
+
+    Names match exactly; copies of indices that aren't tracked are ignored.
+    """
+    name = file_key(F.col("file_name"), INDICES.prefix, INDICES.underscore_to_space).alias("index_name")
+
+    def counted(rows: DataFrame, column: str) -> DataFrame:
+        return rows.groupBy("index_name").agg(F.count(F.lit(1)).alias(column))
+
+    copies = index_lines.select("file_name", "landed_at").distinct().select(name)
+    skipped = skipped_copies(index_lines, INDICES).select(name)
+    counts = {"copies": copies, "skipped_copies": skipped, "bars": index_bars}
+    out = tracked_indices.select("index_name")
+    for column, rows in counts.items():
+        out = out.join(counted(rows, column), "index_name", "left")
+    return out.fillna(0, list(counts))
