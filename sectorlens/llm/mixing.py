@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
+from sectorlens.llm.staging import staged
 from sectorlens.llm.tokens import chunks
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -94,7 +95,9 @@ def mix_sources(
     row = F.xxhash64(F.lit(seed), F.col(id_column).cast("string"), F.col(text))
     rows = docs.withColumn("size", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"))
     rows = rows.withColumn("_order", row)
-    total = rows.groupBy(F.col(source).alias("_source")).agg(F.sum("size").alias("n")).collect()
+    # All statistics read the stored counts; the texts are gone through once for them.
+    counts = staged(rows.select("_order", F.col(source).alias("_source"), "size"), "word-counts")
+    total = counts.groupBy("_source").agg(F.sum("size").alias("n")).collect()
     sizes = {r["_source"]: r["n"] for r in sorted(total, key=lambda r: (r["_source"] is None, r["_source"] or ""))}
     targets = capped_targets(sizes, {k: weights[i % len(weights)] for i, k in enumerate(sizes)}, most)
     quotas = highest_quotients(targets, round(sum(targets.values()) / block_words))
@@ -102,29 +105,30 @@ def mix_sources(
     spark = docs.sparkSession
     plan = spark.createDataFrame(
         [(k, n, float(targets[k]), max(1, n // shard_words)) for k, n in sizes.items()],
-        "_source string, source_size long, target double, _shards long",
+        "_p_source string, source_size long, target double, _shards long",
     )
-    rows = rows.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_source")))
-    rows = rows.withColumn("_shard", F.pmod(F.xxhash64("_order"), "_shards"))
-    filled = rows.groupBy("_source", "_shard").agg(F.sum("size").alias("n")).collect()
+    counts = counts.join(F.broadcast(plan), F.col("_source").eqNullSafe(F.col("_p_source")))
+    counts = counts.withColumn("_shard", F.pmod(F.xxhash64("_order"), "_shards"))
+    filled = counts.groupBy("_source", "_shard").agg(F.sum("size").alias("n")).collect()
     shard_quota = []
     for k in sizes:
         own = {r["_shard"]: r["n"] for r in sorted(filled, key=lambda r: r["_shard"]) if r["_source"] == k}
         shard_quota += [(k, s, own[s], q) for s, q in highest_quotients(own, quotas[k]).items()]
     quota = spark.createDataFrame(shard_quota, "_q_source string, _q_shard long, _stream long, _quota long")
-    rows = rows.join(
+    counts = counts.join(
         F.broadcast(quota), F.col("_source").eqNullSafe(F.col("_q_source")) & (F.col("_shard") == F.col("_q_shard"))
     )
-    return _take_blocks(rows, id_column, block_words, most, seed).select(
-        *docs.columns, "size", "source_size", "target", "taken", "spans"
-    )
+    taken = _take_blocks(counts, block_words, most, seed)
+    rows = rows.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_p_source"))).join(taken, "_order", "left")
+    rows = rows.withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
+    return rows.select(*docs.columns, "size", "source_size", "target", "taken", "spans")
 
 
-def _take_blocks(rows: DataFrame, id_column: str, block_words: int, most: int, seed: int) -> DataFrame:
+def _take_blocks(counts: DataFrame, block_words: int, most: int, seed: int) -> DataFrame:
     """Lay each shard's documents end to end, cut the stream into blocks and take the quota."""
     shard = ["_source", "_shard"]
-    stream = Window.partitionBy(*shard).orderBy("_order", id_column)
-    light = rows.select("_order", id_column, *shard, "_stream", "_quota", "size")
+    stream = Window.partitionBy(*shard).orderBy("_order")
+    light = counts.select("_order", *shard, "_stream", "_quota", "size")
     placed = light.where("size > 0").dropDuplicates(["_order"])
     placed = placed.withColumn("_end", F.sum("size").over(stream.rowsBetween(Window.unboundedPreceding, 0)))
     placed = placed.withColumn("_start", F.col("_end") - F.col("size"))
@@ -137,7 +141,7 @@ def _take_blocks(rows: DataFrame, id_column: str, block_words: int, most: int, s
     times = F.floor(F.col("_quota") / F.col("_blocks")) + (F.col("_rank") <= F.col("_quota") % F.col("_blocks")).cast("long")
     low = F.greatest(F.col("_block") * block_words, F.col("_start")) - F.col("_start")
     high = F.least((F.col("_block") + 1) * block_words, F.col("_end")) - F.col("_start")
-    spans = (
+    return (
         pieces.select("_order", low.alias("start"), high.alias("end"), F.least(times, F.lit(most)).alias("times"))
         .where("times > 0")
         .groupBy("_order")
@@ -146,7 +150,6 @@ def _take_blocks(rows: DataFrame, id_column: str, block_words: int, most: int, s
             F.sort_array(F.collect_list(F.struct("start", "end", "times"))).alias("spans"),
         )
     )
-    return rows.join(spans, "_order", "left").withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
 
 
 def take_spans(mixed: DataFrame, text: str = "text") -> DataFrame:
