@@ -10,13 +10,15 @@ root (see :mod:`sectorlens.plans.workspace`).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorlens import BENCHMARK
 from sectorlens.operators import adjustments, clean, performance, risk, rotation, series
 from sectorlens.operators.quality import check_constraints as _check_constraints
-from sectorlens.plans import reports, summaries, tables
+from sectorlens.plans import refresh, reports, summaries, tables
 from sectorlens.plans.market import Market, MarketSources, StagedMarket
 from sectorlens.plans.workspace import new_work_dir
 from sectorlens.sources import landed, sinks
@@ -193,6 +195,35 @@ def write_processed_csv(spark: SparkSession, data_dir: str, out_dir: str | None
     return sinks.write_cleaned_tables(spark, m.stock_bars, m.index_bars, out_dir)
 
 
+def load_processed_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hand the cleaned tables and the stock master over as CSV, load them from there and report totals."""
+    out_dir = out_dir or new_work_dir(spark, "csv_load")
+    m = _market(spark, data_dir)
+    sinks.write_cleaned_tables(spark, m.stock_bars, m.index_bars, f"{out_dir}/csv")
+    sinks.write_processed_csv(m.master, f"{out_dir}/csv/stock_master")
+    return tables.load_processed_csv(spark, f"{out_dir}/csv", f"{out_dir}/tables")
+
+
+def scheduled_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, until: dt.date | None = None
+) -> DataFrame:
+    """Bring both price tables under ``out_dir`` up to date and report what each landing day changed.
+
+    A later call with the same ``out_dir`` applies only the days that landed since.
+    """
+    out_dir = out_dir or new_work_dir(spark, "refresh")
+    src = MarketSources.read(spark, data_dir)
+    changes = [
+        refresh.refresh_table(spark, lines, layout, f"{out_dir}/{name}", until).withColumn("table_name", F.lit(name))
+        for name, lines, layout in (
+            ("daily_prices", src.stock_lines, landed.STOCKS),
+            ("sector_index_prices", src.index_lines, landed.INDICES),
+        )
+    ]
+    columns = ["refresh_date", "table_name", "copies", "new_bars", "revised_bars"]
+    return changes[0].unionByName(changes[1]).select(*columns)
+
+
 DEFAULT_SQL = """
 SELECT 'stock_master' AS table_name, COUNT(*) AS rows FROM stock_master
 UNION ALL SELECT 'daily_prices', COUNT(*) FROM daily_prices
@@ -417,7 +448,7 @@ def monthly_leader_streaks(spark: SparkSession, data_dir: str, benchmark: str =
 
 
 def sector_month_heatmap(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
-    return rotation.sector_month_heatmap(_market(spark, data_dir).index_bars, benchmark)
+    return rotation.sector_month_heatmap(_staged_market(spark, data_dir).index_bars, benchmark)
 
 
 # --- Pages and the stored-analysis run ----------------------------------------------------

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from sectorlens.operators.quality import check_constraints
 from sectorlens.plans.market import Market, StoredMarket
-from sectorlens.plans.workspace import list_children, remove_own_folder
+from sectorlens.plans.workspace import list_children, path_exists, remove_own_folder
+from sectorlens.schemas import DAILY_PRICES, SECTOR_INDEX_PRICES, STOCK_MASTER
+from sectorlens.sources.sinks import read_processed_csv
 
 TABLES = ("stock_master", "daily_prices", "sector_index_prices")
 
@@ -95,6 +97,32 @@ def load_market_tables(spark: SparkSession, market: Market, out_dir: str) -> Dat
     )
 
 
+def load_processed_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Load the three tables from their CSV folders under ``csv_dir``, with control totals.
+
+    Returns ``table_name, rows, close_total``.  A missing ``sector_index_prices`` folder
+    stands for an empty table.  When a constraint is broken nothing is published, and rows
+    are 0 and totals NULL.
+    """
+    schemas = dict(zip(TABLES, (STOCK_MASTER, DAILY_PRICES, SECTOR_INDEX_PRICES), strict=True))
+    read = {
+        name: spark.createDataFrame([], schema)
+        if name == "sector_index_prices" and not path_exists(spark, f"{csv_dir}/{name}")
+        else read_processed_csv(spark, f"{csv_dir}/{name}", schema)
+        for name, schema in schemas.items()
+    }
+    market = StoredMarket(read["daily_prices"], read["sector_index_prices"], read["stock_master"])
+    rows = {r["table_name"]: r["rows"] for r in load_market_tables(spark, market, out_dir).collect()}
+    totals = dict.fromkeys(TABLES)
+    if any(rows.values()):
+        published = read_tables(spark, out_dir)
+        for name in ("daily_prices", "sector_index_prices"):
+            totals[name] = published[name].agg(F.sum("close")).first()[0]
+    return spark.createDataFrame(
+        [(t, rows[t], totals[t]) for t in TABLES], "table_name string, rows bigint, close_total decimal(22,2)"
+    )
+
+
 def run_sql(spark: SparkSession, out_dir: str, sql: str) -> DataFrame:
     """Run ``sql`` over the newest published tables, registered under their names."""
     register_tables(read_tables(spark, out_dir))

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
-from sectorlens.operators.clean import STOCKS, INDICES
 from sectorlens.schemas import DAILY_PRICES, SECTOR_INDEX_PRICES
 
 CSV_OPTIONS = {
@@ -13,7 +13,13 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+# An empty field is NULL and a quoted empty one is empty text; the reader tells them apart only
+# if NULL has a mark of its own, which no field holds.
+READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\ufffe", "multiLine": "true"}
 
 
 def write_processed_csv(df: DataFrame, path: str) -> None:
@@ -25,9 +31,17 @@ def write_processed_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_processed_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a folder written by :func:`write_processed_csv` with the table's schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+def read_processed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a folder written by :func:`write_processed_csv` with the table's schema.
+
+    Columns are found by the names in the header, whatever their order; others are left out.
+    """
+    header = spark.read.options(**READ_OPTIONS).csv(path).columns
+    missing = set(schema.names) - set(header)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    found = StructType([schema[c] if c in schema.names else StructField(c, StringType()) for c in header])
+    return spark.read.options(**READ_OPTIONS).schema(found).csv(path).select(*schema.names)
 
 
 def write_cleaned_tables(
@@ -44,6 +58,3 @@ def write_cleaned_tables(
         write_processed_csv(df, path)
         rows.append((folder, read_processed_csv(spark, path, schema).count()))
     return spark.createDataFrame(rows, "folder string, rows bigint")
-
-
-__all__ = ["CSV_OPTIONS", "INDICES", "STOCKS", "read_processed_csv", "write_cleaned_tables", "write_processed_csv"]
