@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from sectorlens.llm import near_copies
 from sectorlens.llm.components import connected_components
 from sectorlens.llm.exact_copies import mark_copies
 from sectorlens.llm.near_copies import group_near_copies
@@ -69,6 +70,32 @@ def test_near_copies_equal_brute_force(spark):
     assert sorted((r.component_id is None, r.kept) for r in got if r.doc_id is None) == [(False, False), (True, True)]
 
 
+def test_pairs_in_a_crowded_family_are_all_found(spark, monkeypatch):
+    """Texts of one template just under the threshold, some with a partner just above it."""
+    monkeypatch.setattr(near_copies, "_BLOCK", 50)
+    template, texts = _words(70, 240), {}
+    for i in range(400):
+        own = _words(1000 + i, 33)
+        texts[i] = template + own
+        if i % 8 == 0:
+            texts[1000 + i] = template + own[:8] + _words(5000 + i, 25)
+    # One large group of close copies, and texts that lack a piece of them.
+    base = _words(71, 240)
+    texts |= {2000 + i: [*base, f"copy{i}"] for i in range(120)}
+    texts |= {3000 + i: base[: i * 15] + base[i * 15 + 40 + 2 * i :] for i in range(12)}
+    sets = {i: set(zip(w, w[1:], strict=False)) for i, w in texts.items()}
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            both = len(sets[a] & sets[b])
+            if a < b and group[a] != group[b] and 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = {i: new if g == old else g for i, g in group.items()}
+    assert all(group[1000 + i] == group[i] == i for i in range(0, 400, 8))
+    got = near_copies.group_near_copies(_docs(spark, [(i, " ".join(w)) for i, w in texts.items()]), width=2)
+    assert {r.doc_id: r.component_id for r in got.collect()} == group
+
+
 def test_repeated_passages_equal_brute_force(spark):
     passage, run = _words(90, 70), ["again"] * 80
     texts = [
