@@ -27,13 +27,24 @@ STOP_WORDS = frozenset(
     "el los las y que en un una por con para del no se su al es como más".split()
 )
 
-_SILENT = "head script style noscript template svg math iframe object canvas audio video select textarea".split()
+#: Their content is no markup: it ends at their end tag or with the page.
+_RAW = "script style iframe textarea title".split()
+#: Elements whose text isn't shown as text.
+_SILENT = frozenset("head noscript template svg math object canvas audio video select".split())
+_IN_HEAD = frozenset("base basefont bgsound link meta noscript template".split())
+#: Elements of a drawing or formula that may hold a page's elements.
+_EMBEDDING = frozenset("foreignobject desc annotation-xml".split())
 _BOILERPLATE_TAGS = frozenset("nav footer aside form header menu dialog button fieldset".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr param".split())
+#: Blocks that end a drawing or formula left open.
+_BLOCKS = frozenset(
+    "address article aside blockquote body center dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr li "
+    "main nav ol p pre section table ul".split()
+)
 #: Parts of class and id names that mark boilerplate.
 _BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|"
@@ -44,18 +55,43 @@ _BOILERPLATE_NAMES = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 _ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<silent>{'|'.join(_SILENT)})\b(?:{_ATTRIBUTES}|[^>]*+)>.*?(?:</(?P=silent)\s*+>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{'|'.join(_RAW)})(?=[\s/>])(?:{_ATTRIBUTES}|[^>]*+)>.*?(?:</(?P=raw)\s*+>|\Z)"
     rf"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*+)(?P<rest>{_ATTRIBUTES}|[^>]*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)",
     re.I | re.S,
 )
 
 
+def _stays_silent(silent: list[str], name: str, close: bool, empty: bool, outside: set[str]) -> bool:
+    """Whether a tag belongs to the open silent element; brings ``silent`` up to date.
+
+    A head ends at the first element that can't stand in it, a drawing or formula at the
+    first block of the page, and any silent element with the element around it.
+    """
+    if close:
+        if name in silent:
+            del silent[len(silent) - 1 - silent[::-1].index(name) :]
+            return True
+        if name not in outside:
+            return True
+    elif silent == ["head"] and name not in _IN_HEAD:
+        pass
+    elif silent[0] in ("svg", "math") and name in _BLOCKS and not _EMBEDDING.intersection(silent):
+        pass
+    else:
+        if name not in _VOID and not empty:
+            silent.append(name)
+        return True
+    silent.clear()
+    return False
+
+
 def blocks(page: str) -> Iterator[tuple[str, int, bool, bool]]:
     """(text, characters in links, in boilerplate, in the article) of each block with text."""
     open_: list[tuple[str, bool, bool]] = []  # name, boilerplate, article
     text: list[str] = []
     linked = links = 0
     at, breaks = 0, 0
+    silent: list[str] = []  # a silent element and what is open in it
 
     def done() -> Iterator[tuple[str, int, bool, bool]]:
         joined = " ".join(html.unescape("".join(text)).split())
@@ -65,11 +101,20 @@ def blocks(page: str) -> Iterator[tuple[str, int, bool, bool]]:
     for tag in _TAG.finditer(page):
         if tag.start() > at:
             piece = page[at : tag.start()]
-            text.append(piece)
-            linked += len(piece) if links else 0
-            breaks = 0 if piece.strip() else breaks
+            if silent == ["head"] and piece.strip():
+                silent = []
+            if not silent:
+                text.append(piece)
+                linked += len(piece) if links else 0
+                breaks = 0 if piece.strip() else breaks
         at = tag.end()
         name = (tag["name"] or "").lower()
+        if silent and name and _stays_silent(silent, name, bool(tag["close"]), tag["rest"].endswith("/"), {o[0] for o in open_}):
+            continue
+        if name in _SILENT:
+            if not tag["close"] and not (name in ("svg", "math") and tag["rest"].endswith("/")):
+                silent = [name]
+            continue
         if name == "br":
             breaks += 1
             text.append("\n")
@@ -93,7 +138,7 @@ def blocks(page: str) -> Iterator[tuple[str, int, bool, bool]]:
         elif any(o[0] == name for o in open_):
             while open_.pop()[0] != name:
                 pass
-    if at < len(page):
+    if at < len(page) and (not silent or silent == ["head"]):
         text.append(page[at:])
     yield from done()
 

@@ -16,6 +16,15 @@ def test_article_of_a_page(spark):
     assert [r.text for r in extract_text(pages).orderBy("page_id").collect()] == [main_text(PAGE), "", ""]
 
 
+def test_silent_elements_without_an_end_tag():
+    article = "<article><p>One.</p><p>Two.</p></article>"
+    assert main_text(f"<html><head><title>T</title><meta charset=x><body>{article}") == "One.\n\nTwo."
+    assert main_text(f"<html><head><title>T</title>{article}") == "One.\n\nTwo."
+    for tag in ("<svg/>", '<svg width="1" />', "<math/>", "<svg><path d=x>", "<div><video><source src=x></div>", "<svg><g><text>no</text></g></svg>"):
+        assert main_text(f"<body>{tag}{article}") == "One.\n\nTwo.", tag
+    assert main_text("<article><p>a <svg><title>no</title><g>no</g></svg> b <select><option>no</select></p></article>") == "a b"
+
+
 def test_blocks_without_an_article_follow_their_neighbours():
     long = "this is the text of a page that has many of the words that it is made of"
     page = f"<div><a href=x>one</a></div><div>near links</div><div><a>two</a></div><p>{long}</p><p>short</p><p>{long}</p>"
