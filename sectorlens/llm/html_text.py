@@ -1,8 +1,8 @@
 """Main text of web pages by two passes of block rules.
 
 A page is cut into blocks at block-level tags.  The first pass labels each
-block: text in a menu, footer, advert, form or the like is boilerplate, and so is
-text that is mostly links; text inside the page's article is content; elsewhere
+block: text in a menu, footer, advert, form or the like is boilerplate, unless that element
+wraps the whole article, and so is text that is mostly links; text inside the page's article is content; elsewhere
 long blocks with many stop words are content and long ones without are
 boilerplate.  Short blocks stay open.  The second pass gives each open block the
 label of its nearest decided neighbours: content where both sides are content or
@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -85,18 +87,39 @@ def _stays_silent(silent: list[str], name: str, close: bool, empty: bool, outsid
     return False
 
 
+def _wrappers(found: list[tuple[str, int, set[int], list[int]]]) -> set[int]:
+    """Boilerplate marks that say nothing, as their element wraps the main article or, without one, most text.
+
+    An article's number is higher than those of the elements around it.
+    """
+    if all(marks for _, _, marks, articles in found if articles):
+        sizes, around, total = Counter[int](), Counter[int](), 0
+        for text, linked, marks, articles in found:
+            own = max(0, len(text) - linked)
+            total += own
+            sizes.update(dict.fromkeys(articles, own))
+            around.update(dict.fromkeys(marks, own))
+        if sizes:
+            main = max(sizes, key=lambda a: (sizes[a], -a))
+            return {m for _, _, marks, articles in found if main in articles for m in marks if m < main}
+        return {m for m, size in around.items() if 2 * size > total}
+    return set()
+
+
 def blocks(page: str) -> Iterator[tuple[str, int, bool, bool]]:
     """(text, characters in links, in boilerplate, in the article) of each block with text."""
-    open_: list[tuple[str, bool, bool]] = []  # name, boilerplate, article
+    open_: list[tuple[str, int, int]] = []  # name, number of its boilerplate mark, number as an article; 0 is none
+    found: list[tuple[str, int, set[int], list[int]]] = []
+    numbers = count(1)
     text: list[str] = []
     linked = links = 0
     at, breaks = 0, 0
     silent: list[str] = []  # a silent element and what is open in it
 
-    def done() -> Iterator[tuple[str, int, bool, bool]]:
+    def done() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            yield joined, linked, any(o[1] for o in open_), any(o[2] for o in open_)
+            found.append((joined, linked, {o[1] for o in open_ if o[1]}, [o[2] for o in open_ if o[2]]))
 
     for tag in _TAG.finditer(page):
         if tag.start() > at:
@@ -122,7 +145,7 @@ def blocks(page: str) -> Iterator[tuple[str, int, bool, bool]]:
             if name == "a":
                 links = 0 if tag["close"] else 1
             continue
-        yield from done()
+        done()
         text, linked, links = [], 0, 0
         if name in _VOID:
             continue
@@ -134,13 +157,17 @@ def blocks(page: str) -> Iterator[tuple[str, int, bool, bool]]:
             article = name in ("article", "main") or " main " in f" {names} "
             inside = any(o[2] for o in open_)
             bad = (name in _BOILERPLATE_TAGS and not (name == "header" and inside)) or bool(_BOILERPLATE_NAMES.search(names))
-            open_.append((name, bad and name not in ("html", "body", "article", "main"), article))
+            bad = bad and name not in ("html", "body", "article", "main")
+            open_.append((name, next(numbers) if bad else 0, next(numbers) if article else 0))
         elif any(o[0] == name for o in open_):
             while open_.pop()[0] != name:
                 pass
     if at < len(page) and (not silent or silent == ["head"]):
         text.append(page[at:])
-    yield from done()
+    done()
+    wrappers = _wrappers(found)
+    for joined, linked, marks, articles in found:
+        yield joined, linked, bool(marks - wrappers), bool(articles)
 
 
 def _first_pass(block: tuple[str, int, bool, bool], long_words: int, stop_share: float, link_share: float) -> bool | None:

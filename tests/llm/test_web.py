@@ -25,6 +25,15 @@ def test_silent_elements_without_an_end_tag():
     assert main_text("<article><p>a <svg><title>no</title><g>no</g></svg> b <select><option>no</select></p></article>") == "a b"
 
 
+def test_marked_elements_around_the_whole_page():
+    long = "this is the text of a page that has many of the words that it is made of"
+    rest = f"<nav>Home</nav><div class=comments><p>{long}</p></div>"
+    for start, end in (("<form>", "</form>"), ('<div class="has-sidebar">', "</div>"), ("<div class=elementor-widget><div class=widget>", "</div></div>")):
+        assert main_text(f"<body>{start}<article><p>One.</p><p>{long}</p></article>{rest}{end}") == f"One.\n\n{long}"
+        assert main_text(f"<body>{start}<p>{long}</p><p>{long}</p>{rest}{end}") == f"{long}\n\n{long}"
+    assert main_text(f"<article>One.</article><div class=comments><article>{long}</article></div>") == "One."
+
+
 def test_blocks_without_an_article_follow_their_neighbours():
     long = "this is the text of a page that has many of the words that it is made of"
     page = f"<div><a href=x>one</a></div><div>near links</div><div><a>two</a></div><p>{long}</p><p>short</p><p>{long}</p>"
