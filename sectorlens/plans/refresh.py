@@ -46,7 +46,7 @@ def refreshed_table(spark: SparkSession, table_dir: str) -> DataFrame:
 def refresh_table(
     spark: SparkSession, lines: DataFrame, layout: SeriesLayout, table_dir: str, until: dt.date | None = None
 ) -> DataFrame:
-    """Apply the copies of every UTC day after the last one applied, up to ``until``.
+    """Apply the copies of every UTC day after the last one applied, up to ``until`` (yesterday by default).
 
     Returns ``refresh_date, copies, new_bars, revised_bars`` for each of those days on
     which a copy landed, usable or not.  ``until`` should be a day that is over: copies
@@ -55,8 +55,9 @@ def refresh_table(
     """
     versions = _published(spark, table_dir)
     lines = lines.withColumn("refresh_date", landing_day())
-    if until is not None:
-        lines = lines.where(F.col("refresh_date") <= F.lit(until))
+    if until is None:
+        until = dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
+    lines = lines.where(F.col("refresh_date") <= F.lit(until))
     bar, key = F.struct(*clean.bar_values(layout)).alias("bar"), [layout.key, "trade_date"]
     stored = None
     if versions:

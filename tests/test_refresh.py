@@ -39,6 +39,15 @@ def test_refresh_day_by_day_equals_all_at_once(spark):
     assert same(refresh.refreshed_table(spark, daily), refresh.refreshed_table(spark, together))
 
 
+def test_refresh_leaves_the_unfinished_day_for_later(spark):
+    today, out = dt.datetime.now(dt.timezone.utc).date(), new_work_dir(spark, "refresh-test")
+    early = FILES | {("stock_CCC.csv", f"{today}T00:00:01"): [HEAD, "2021-01-04,1,1,1,7,5"]}
+    late = early | {("stock_DDD.csv", f"{today}T23:00:00"): [HEAD, "2021-01-04,1,1,1,8,5"]}
+    assert sorted(map(tuple, refresh.refresh_table(spark, lines_frame(spark, early), STOCKS, out).collect())) == REPORT
+    got = refresh.refresh_table(spark, lines_frame(spark, late), STOCKS, out, until=today)
+    assert list(map(tuple, got.collect())) == [(today, 2, 2, 0)]
+
+
 def test_refresh_counts_skipped_copies(spark):
     lines = lines_frame(spark, {("index_X.csv", "2021-01-05T09:00:00"): ["<html>", "no table"]})
     got = refresh.refresh_table(spark, lines, INDICES, new_work_dir(spark, "refresh-test"))
