@@ -25,3 +25,11 @@ def sent_if_small(frame: DataFrame, most_rows: int) -> DataFrame:
     A larger table is joined as Spark plans it; the result is the same.
     """
     return F.broadcast(frame) if frame.count() <= most_rows else frame
+
+
+def own_name(frame: DataFrame, name: str) -> str:
+    """A column name for internal use that no column of the frame has."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
