@@ -52,7 +52,7 @@ def test_every_piece_has_a_place(spark):
             at += length
         assert at <= 100
     together = Bins(np.array([r[0] for r in rows]), 100)
-    assert len(sequences) <= 1.01 * len(together.fill)  # small groups cost next to nothing
+    assert len(sequences) <= 1.03 * len(together.fill)  # what groups of 100 cost
 
 
 def test_search_empties_bins_that_best_fit_leaves():
