@@ -31,7 +31,9 @@ from sectorlens.llm.tokens import chunks
 from sectorlens.llm.word_ids import BYTE_LETTERS
 
 #: Stretches kept by each worker, about 400 bytes each, and the longest kept.
-MOST_STRETCHES, LONGEST_STRETCH = 600_000, 64
+MOST_STRETCHES, LONGEST_STRETCH = 400_000, 64
+#: Stretches encoded at a time; their tokens with all spans take some kilobytes each.
+_SLICE = 5000
 #: Up to this many pairs of ids, of 20 bytes each, are sent to every executor.
 _SMALL = 4_000_000
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -66,6 +68,10 @@ class Aligner(dict):
     def learn(self, stretches: set[str]) -> None:
         """Align stretches that aren't known yet."""
         new = list(stretches - self.keys())
+        for at in range(0, len(new), _SLICE):
+            self._align(new[at : at + _SLICE])
+
+    def _align(self, new: list[str]) -> None:
         encoded = self.a.encode_batch([f" {x}" for x in new], add_special_tokens=False)
         pieces = self.b.encode(new, return_type="proto", num_threads=1)
         for text, a, b in zip(new, encoded, pieces, strict=True):
