@@ -3,9 +3,9 @@
 Every job takes ``(spark, data_dir)`` plus keyword parameters with
 defaults, reads the landed tables under ``data_dir`` (``stock_lines``,
 ``index_lines``, ``listings``, ``tracked_indices`` as Parquet), cleans what
-it needs and runs one analysis.  Jobs that write output take ``out_dir``;
-by default they write under a fresh folder of the session's shared working
-root (see :mod:`sectorlens.plans.workspace`).
+it needs and runs one analysis.  Jobs that write output take ``out_dir``; by default
+each has one folder per data folder under the session's shared working root.  A
+run replaces what the run before it wrote there (see :mod:`sectorlens.plans.workspace`).
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from sectorlens.operators import adjustments, clean, performance, risk, rotation
 from sectorlens.operators.quality import check_constraints as _check_constraints
 from sectorlens.plans import refresh, reports, summaries, tables
 from sectorlens.plans.market import Market, MarketSources, StagedMarket
-from sectorlens.plans.workspace import new_work_dir
+from sectorlens.plans.workspace import output_dir, publish_copy, replace_table, spare_copy
 from sectorlens.sources import landed, sinks
 from sectorlens.sources.master import index_master_coverage as _index_master_coverage
 from sectorlens.sources.master import pending_series as _pending_series
@@ -106,20 +106,14 @@ def revised_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.revised_bars(valid, landed.STOCKS)
 
 
-def _write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return the written table."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def clean_stock_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the typed ``daily_prices`` table under ``out_dir`` and return it.
 
     A stock file copy whose header lacks a required column fails the job.
     """
-    out_dir = out_dir or new_work_dir(spark, "cleaned")
+    out_dir = out_dir or output_dir(spark, data_dir, "cleaned")
     bars = _market(spark, data_dir).stock_bars.sortWithinPartitions("symbol", "trade_date")
-    return _write_table(spark, bars, f"{out_dir}/daily_prices")
+    return replace_table(spark, bars, f"{out_dir}/daily_prices")
 
 
 def clean_index_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -128,13 +122,11 @@ def clean_index_bars(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Copies whose header lacks a required column are written, with the
     missing names, to ``skipped_index_files`` beside the table.
     """
-    out_dir = out_dir or new_work_dir(spark, "cleaned")
+    out_dir = out_dir or output_dir(spark, data_dir, "cleaned")
     src = MarketSources.read(spark, data_dir)
-    landed.skipped_copies(src.index_lines, landed.INDICES).write.mode("overwrite").parquet(
-        f"{out_dir}/skipped_index_files"
-    )
+    replace_table(spark, landed.skipped_copies(src.index_lines, landed.INDICES), f"{out_dir}/skipped_index_files")
     bars = Market(src).index_bars.sortWithinPartitions("index_name", "trade_date")
-    return _write_table(spark, bars, f"{out_dir}/sector_index_prices")
+    return replace_table(spark, bars, f"{out_dir}/sector_index_prices")
 
 
 def clean_stock_bars_dedupe_after(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,9 +151,9 @@ def masked_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_master_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the stock master, verbatim, as the ``stock_master`` table and return it."""
-    out_dir = out_dir or new_work_dir(spark, "cleaned")
+    out_dir = out_dir or output_dir(spark, data_dir, "cleaned")
     master = _stock_master_table(MarketSources.read(spark, data_dir).listings)
-    return _write_table(spark, master, f"{out_dir}/stock_master")
+    return replace_table(spark, master, f"{out_dir}/stock_master")
 
 
 def pending_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,20 +176,20 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_market_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean, check and publish the three tables together; rows written per table."""
-    out_dir = out_dir or new_work_dir(spark, "market_tables")
+    out_dir = out_dir or output_dir(spark, data_dir, "market_tables")
     return tables.load_market_tables(spark, _market(spark, data_dir), out_dir)
 
 
 def write_processed_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write both cleaned tables as CSV folders; rows written per folder."""
-    out_dir = out_dir or new_work_dir(spark, "processed_csv")
+    out_dir = out_dir or output_dir(spark, data_dir, "processed_csv")
     m = _market(spark, data_dir)
     return sinks.write_cleaned_tables(spark, m.stock_bars, m.index_bars, out_dir)
 
 
 def load_processed_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hand the cleaned tables and the stock master over as CSV, load them from there and report totals."""
-    out_dir = out_dir or new_work_dir(spark, "csv_load")
+    out_dir = out_dir or output_dir(spark, data_dir, "csv_load")
     m = _market(spark, data_dir)
     sinks.write_cleaned_tables(spark, m.stock_bars, m.index_bars, f"{out_dir}/csv")
     sinks.write_processed_csv(m.master, f"{out_dir}/csv/stock_master")
@@ -209,17 +201,17 @@ def scheduled_refresh(
 ) -> DataFrame:
     """Bring both price tables under ``out_dir`` up to date and report what each landing day changed.
 
-    A later call with the same ``out_dir`` applies only the days that landed since.
+    A later call applies only the days that landed since; the report covers all days so far.
     """
-    out_dir = out_dir or new_work_dir(spark, "refresh")
+    out_dir = out_dir or output_dir(spark, data_dir, "refresh")
     src = MarketSources.read(spark, data_dir)
-    changes = [
-        refresh.refresh_table(spark, lines, layout, f"{out_dir}/{name}", until).withColumn("table_name", F.lit(name))
-        for name, lines, layout in (
-            ("daily_prices", src.stock_lines, landed.STOCKS),
-            ("sector_index_prices", src.index_lines, landed.INDICES),
-        )
-    ]
+    changes = []
+    for name, lines, layout in (
+        ("daily_prices", src.stock_lines, landed.STOCKS),
+        ("sector_index_prices", src.index_lines, landed.INDICES),
+    ):
+        refresh.refresh_table(spark, lines, layout, f"{out_dir}/{name}", until)
+        changes.append(refresh.refresh_report(spark, f"{out_dir}/{name}").withColumn("table_name", F.lit(name)))
     columns = ["refresh_date", "table_name", "copies", "new_bars", "revised_bars"]
     return changes[0].unionByName(changes[1]).select(*columns)
 
@@ -485,8 +477,11 @@ def analysis_listings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, start: str = CORRECTION_WINDOW[0], end: str = CORRECTION_WINDOW[1]
 ) -> DataFrame:
     """Save the six stored analyses in the order they are shown in, and return them with positions."""
-    out_dir = out_dir or new_work_dir(spark, "listings")
-    return summaries.analysis_listings(_staged_market(spark, data_dir), start, end, out_dir)
+    out_dir = out_dir or output_dir(spark, data_dir, "listings")
+    copy = spare_copy(spark, out_dir)
+    listings = summaries.analysis_listings(_staged_market(spark, data_dir), start, end, f"{out_dir}/{copy}")
+    publish_copy(spark, out_dir, copy)
+    return listings
 
 
 def run_all_analyses(
@@ -498,7 +493,7 @@ def run_all_analyses(
     Returns ``analysis, rows, path``.  The analyses read the published
     tables, so cleaning runs once.
     """
-    out_dir = out_dir or new_work_dir(spark, "analyses")
+    out_dir = out_dir or output_dir(spark, data_dir, "analyses")
     loaded = tables.load_market_tables(spark, _market(spark, data_dir, benchmark), f"{out_dir}/tables")
     if loaded.where(F.col("rows") > 0).isEmpty():
         raise RuntimeError("market tables failed their constraint checks; nothing analysed")

@@ -1,10 +1,11 @@
 """Daily refresh of a price table from the file copies that landed since the last one.
 
-Layout under a table's folder; every refresh writes one version::
+Series are dealt to buckets by name, and a refresh rewrites only the buckets of series
+that it brings bars for.  Layout under a table's folder::
 
-    states/<version>/  each bar after every day that delivered it
-    bars/<version>/    the whole table after the refresh
-    runs/<version>/    what each day added and revised; written last, it publishes the version
+    states/<version>/           each bar of those buckets after every day that delivered it
+    bars/<version>/bucket=<n>/  those buckets after the refresh; the newest of each is the table
+    runs/<version>/             what each day added and revised; written last, it publishes the version
 
 Days that landed since are applied together, however many there are, and reported
 one by one: a bar only ever changes through its own deliveries, so one ordered pass
@@ -22,7 +23,12 @@ from pyspark.sql.window import Window
 
 from sectorlens.operators import clean
 from sectorlens.plans.workspace import list_children, path_exists
+from sectorlens.schemas import RETURN
 from sectorlens.sources.landed import STOCKS, SeriesLayout
+from sectorlens.streaming.ingest import bucket_of
+
+#: A table keeps the number it began with: every series must stay in its bucket.
+BUCKETS = 64
 
 
 def landing_day(landed_at: str = "landed_at") -> Column:
@@ -35,12 +41,30 @@ def _published(spark: SparkSession, table_dir: str) -> list[str]:
     return sorted(v for v in runs if path_exists(spark, f"{table_dir}/runs/{v}/_SUCCESS"))
 
 
+def _newest_buckets(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """The folder of each bucket as the last refresh that touched it left it."""
+    return {
+        int(name.removeprefix("bucket=")): f"{table_dir}/bars/{version}/{name}"
+        for version in _published(spark, table_dir)
+        for name in list_children(spark, f"{table_dir}/bars/{version}")
+        if name.startswith("bucket=")
+    }
+
+
 def refreshed_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table as the last finished refresh left it."""
     versions = _published(spark, table_dir)
     if not versions:
         raise FileNotFoundError(f"no finished refresh under {table_dir}")
-    return spark.read.parquet(f"{table_dir}/bars/{versions[-1]}")
+    states = spark.read.parquet(f"{table_dir}/states/{versions[0]}")
+    schema = states.select(*states.columns[:2], "bar.*", F.lit(None).cast(RETURN).alias("daily_return_pct")).schema
+    folders = _newest_buckets(spark, table_dir).values()
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def refresh_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``refresh_date, copies, new_bars, revised_bars`` of every day applied so far."""
+    return spark.read.parquet(*(f"{table_dir}/runs/{v}" for v in _published(spark, table_dir)))
 
 
 def refresh_table(
@@ -53,36 +77,37 @@ def refresh_table(
     that land on a day already applied are not looked for.  A refresh that stops halfway
     publishes nothing, and the next one does its work.
     """
-    versions = _published(spark, table_dir)
     lines = lines.withColumn("refresh_date", landing_day())
     if until is None:
         until = dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
     lines = lines.where(F.col("refresh_date") <= F.lit(until))
-    bar, key = F.struct(*clean.bar_values(layout)).alias("bar"), [layout.key, "trade_date"]
-    stored = None
-    if versions:
-        past = spark.read.parquet(*(f"{table_dir}/runs/{v}" for v in versions))
-        last = past.agg(F.max("refresh_date")).first()[0]
+    if _published(spark, table_dir):
+        last = refresh_report(spark, table_dir).agg(F.max("refresh_date")).first()[0]
         if last is not None:
             lines = lines.where(F.col("refresh_date") > F.lit(last))
-        stored = refreshed_table(spark, table_dir).select(*key, F.lit(None).cast("date").alias("refresh_date"), bar)
 
+    bar, key = F.struct(*clean.bar_values(layout)).alias("bar"), [layout.key, "trade_date"]
+    version = f"v{time.time_ns():020d}"
     valid = clean.valid_bars(lines.drop("refresh_date"), layout, "error" if layout is STOCKS else "skip")
-    states = (
+    (
         valid.withColumn("refresh_date", landing_day())
         .groupBy(*key, "refresh_date")
         .agg(F.max_by(bar, clean.arrival_order()).alias("bar"))
+        .withColumn("bucket", bucket_of(layout.key, BUCKETS))
+        .write.parquet(f"{table_dir}/states/{version}")
     )
-    if stored is not None:
-        states = stored.unionByName(states)
+    states = spark.read.parquet(f"{table_dir}/states/{version}")
+    touched = {r[0] for r in states.select("bucket").distinct().collect()}
+    stored = [folder for bucket, folder in _newest_buckets(spark, table_dir).items() if bucket in touched]
+    if stored:
+        before = spark.read.parquet(*stored).select(*key, F.lit(None).cast("date").alias("refresh_date"), bar)
+        states = before.withColumn("bucket", bucket_of(layout.key, BUCKETS)).unionByName(states)
     days = Window.partitionBy(*key).orderBy(F.col("refresh_date").asc_nulls_first())
     states = states.withColumn("before", F.lag("bar").over(days)).withColumn("last", F.lead("bar").over(days).isNull())
 
-    version = f"v{time.time_ns():020d}"
-    states.write.parquet(f"{table_dir}/states/{version}")
-    states = spark.read.parquet(f"{table_dir}/states/{version}")
-    bars = clean.with_daily_returns(states.where("last").select(*key, "bar.*"), layout.key)
-    bars.select(*clean.bar_columns(layout)).write.parquet(f"{table_dir}/bars/{version}")
+    bars = clean.with_daily_returns(states.where("last").select(*key, "bar.*", "bucket"), layout.key)
+    bars = bars.select(*clean.bar_columns(layout), "bucket").repartition("bucket")
+    bars.write.partitionBy("bucket").parquet(f"{table_dir}/bars/{version}")
 
     copies = lines.select("refresh_date", "file_name", "landed_at").distinct().groupBy("refresh_date")
     changed = states.where("refresh_date is not null").groupBy("refresh_date")

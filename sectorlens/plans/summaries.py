@@ -74,7 +74,7 @@ def save_listing(name: str, df: DataFrame, path: str) -> DataFrame:
     Sorting leaves every task a stretch of the listing; a row's position is its place in
     the stretch plus the rows of the stretches before, so no task sees all rows.
     """
-    display_order(name, df).withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
+    display_order(name, df).withColumn("_place", F.monotonically_increasing_id()).write.mode("overwrite").parquet(path)
     saved = df.sparkSession.read.parquet(path).withColumn("_stretch", F.shiftright("_place", _ROW_BITS))
     earlier = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
     # One row per written partition.

@@ -1,39 +1,33 @@
 """Publishing the three market tables and querying them with SQL.
 
-A load writes all three tables into a new version folder, checks the
-constraints on what was written, and only then publishes the version by
-writing a commit marker.  Readers always open the newest committed
-version, so the three tables are replaced together or not at all, and a
-failed check leaves the published tables untouched.
+A load writes all three tables into the version that isn't published, checks the
+constraints on what was written, and only then publishes it.  Readers always open the
+published version, so the three tables are replaced together or not at all, and a
+failed check leaves them untouched.  There are two versions at most
+(see :mod:`sectorlens.plans.workspace`).
 
 Layout under ``out_dir``::
 
     _versions/<version>/stock_master/
     _versions/<version>/daily_prices/
     _versions/<version>/sector_index_prices/
-    _commits/<version>/          one-row JSON marker per published version
+    _commits/<version>/          one-row JSON marker
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorlens.operators.quality import check_constraints
 from sectorlens.plans.market import Market, StoredMarket
-from sectorlens.plans.workspace import list_children, path_exists, remove_own_folder
+from sectorlens.plans.workspace import current_copy, path_exists, publish_copy, remove_own_folder, spare_copy
 from sectorlens.schemas import DAILY_PRICES, SECTOR_INDEX_PRICES, STOCK_MASTER
 from sectorlens.sources.sinks import read_processed_csv
 
 TABLES = ("stock_master", "daily_prices", "sector_index_prices")
 
 
-def _new_version() -> str:
-    return f"v{time.time_ns():020d}"
-
-
 def _frames(market: Market) -> dict[str, DataFrame]:
     return {
         "stock_master": market.master,
@@ -44,13 +38,12 @@ def _frames(market: Market) -> dict[str, DataFrame]:
 
 
 def latest_version(spark: SparkSession, out_dir: str) -> str | None:
-    """Newest published version under ``out_dir``, or None."""
-    commits = [c for c in list_children(spark, f"{out_dir}/_commits") if c.startswith("v")]
-    return max(commits) if commits else None
+    """The published version under ``out_dir``, or None."""
+    return current_copy(spark, out_dir)
 
 
 def read_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """The three published tables of the newest version."""
+    """The three published tables."""
     version = latest_version(spark, out_dir)
     if version is None:
         raise FileNotFoundError(f"no published market tables under {out_dir}")
@@ -76,7 +69,7 @@ def load_market_tables(spark: SparkSession, market: Market, out_dir: str) -> Dat
     version this call wrote is removed).  On success the three tables are
     registered for SQL.
     """
-    version = _new_version()
+    version = spare_copy(spark, out_dir)
     stage = f"{out_dir}/_versions/{version}"
     for name, df in _frames(market).items():
         df.write.mode("overwrite").parquet(f"{stage}/{name}")
@@ -87,9 +80,7 @@ def load_market_tables(spark: SparkSession, market: Market, out_dir: str) -> Dat
         remove_own_folder(spark, stage)
         rows = {t: 0 for t in TABLES}
     else:
-        spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode(
-            "overwrite"
-        ).json(f"{out_dir}/_commits/{version}")
+        publish_copy(spark, out_dir, version)
         register_tables(written)
         rows = {t: written[t].count() for t in TABLES}
     return spark.createDataFrame(
@@ -124,6 +115,6 @@ def load_processed_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataF
 
 
 def run_sql(spark: SparkSession, out_dir: str, sql: str) -> DataFrame:
-    """Run ``sql`` over the newest published tables, registered under their names."""
+    """Run ``sql`` over the published tables, registered under their names."""
     register_tables(read_tables(spark, out_dir))
     return spark.sql(sql)
