@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorlens import BENCHMARK
-from sectorlens.operators import adjustments, clean, performance, risk, rotation, series
+from sectorlens.operators import adjustments, clean, cycles, gaps, performance, risk, rotation, series, trading
 from sectorlens.operators.quality import check_constraints as _check_constraints
 from sectorlens.plans import refresh, reports, summaries, tables
 from sectorlens.plans.market import Market, MarketSources, StagedMarket
@@ -343,6 +343,31 @@ def adjusted_stock_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjustments.adjusted_performance(adjusted_stock_bars(spark, data_dir), _market(spark, data_dir).master)
 
 
+def split_notice_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large moves nobody announced as splits, and split notices that the prices don't show."""
+    m = _market(spark, data_dir)
+    return adjustments.split_notice_audit(m.stock_bars, m.sources.corporate_actions)
+
+
+def stock_momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the past year's leading stocks keep leading in the next month."""
+    return trading.momentum_backtest(adjusted_stock_bars(spark, data_dir))
+
+
+def sector_traded_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where trading moves between sectors: traded value with all subtotals."""
+    m = _market(spark, data_dir)
+    return trading.sector_traded_value(m.stock_bars, m.master)
+
+
+def missing_bar_ranges(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
+    """Stretches of trading days to download again, per stock and index."""
+    m = _staged_market(spark, data_dir, benchmark)
+    stocks = m.stock_bars.select(F.lit("stock").alias("kind"), F.col("symbol").alias("series_name"), "trade_date")
+    indices = m.index_bars.select(F.lit("index").alias("kind"), F.col("index_name").alias("series_name"), "trade_date")
+    return gaps.missing_ranges(stocks.unionByName(indices), benchmark)
+
+
 # --- Risk ---------------------------------------------------------------------------------
 
 
@@ -410,6 +435,17 @@ def sector_drawdown_from_stocks(
     return risk.sector_portfolio_drawdown(m.prices, m.index_bars, m.sources.sector_indices, start, end)
 
 
+def stock_market_beta(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
+    """How strongly every stock moves with the market."""
+    m = _staged_market(spark, data_dir, benchmark)
+    return trading.stock_market_beta(m.stock_bars, m.index_bars, benchmark)
+
+
+def market_corrections(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
+    """Every correction of the market, and how each index fell and recovered in it."""
+    return cycles.market_corrections(_staged_market(spark, data_dir, benchmark).index_bars, benchmark)
+
+
 # --- Rotation -----------------------------------------------------------------------------
 
 
@@ -443,6 +479,11 @@ def sector_month_heatmap(spark: SparkSession, data_dir: str, benchmark: str = BE
     return rotation.sector_month_heatmap(_staged_market(spark, data_dir).index_bars, benchmark)
 
 
+def market_cycle_leaders(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
+    """Which sector indices lead in rising and which in falling markets."""
+    return cycles.market_cycle_leaders(_staged_market(spark, data_dir, benchmark).index_bars, benchmark)
+
+
 # --- Pages and the stored-analysis run ----------------------------------------------------
 
 
