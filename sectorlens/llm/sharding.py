@@ -6,7 +6,8 @@ of all rows share can be cut.  The key space is divided into cells, and the
 bytes and rows of each cell are counted exactly across all partitions.  A cell
 that holds a wanted shard boundary, or too many rows for one task, is divided
 and counted again, until every boundary lies close enough to a cell's edge.
-Then each row is sent once, to its cell, and numbered there.
+Neighbouring cells of one shard are then merged into intervals that one task can handle,
+and each row is sent once, to its interval, and numbered there.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sectorlens.llm.staging import staged
+from sectorlens.llm.staging import own_name, staged
 
 _FIRST_BITS, _MORE_BITS, _KEY_BITS = 12, 8, 60
 
@@ -42,7 +43,7 @@ def _count(rows: DataFrame, depth: int) -> list[tuple[int, int, int]]:
 
 
 def find_splitters(keys: DataFrame, shards: int, tolerance: float, rows_per_cell: int) -> list[tuple]:
-    """Cells as (depth, prefix, shard, rows before it in its shard), in key order.
+    """Intervals of keys as (first key, key after the last, shard, rows before it in its shard).
 
     ``keys`` has ``_key`` and ``_size``.  At each depth at most ``shards - 1`` cells are
     divided for a boundary, and at most 2000 because they hold more than
@@ -76,15 +77,19 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float, rows_per_cell
             for p, b, n in _count(inside, depth + 1)
         ]
         cells = [c for i, c in enumerate(cells) if i not in cut] + finer
-    out, at, before, last = [], 0, 0, 0
-    for _, depth, prefix, size, rows in cells:
-        middle = at + size / 2
-        shard = max(last, min(shards - 1, int(middle * shards / total))) if total else 0
-        if shard != last:
-            before, last = 0, shard
-        out.append((depth, prefix, shard, before))
-        at, before = at + size, before + rows
-    return out
+    # [first key, key after the last, shard, rows before, rows]; they cover all keys
+    out, at = [], 0
+    for i, (first, _, _, size, rows) in enumerate(cells):
+        shard = min(shards - 1, int((at + size / 2) * shards / total)) if total else 0
+        end = cells[i + 1][0] if i + 1 < len(cells) else 1 << _KEY_BITS
+        last = out[-1] if out else [0, 0, 0, 0, 0]
+        shard, at = max(last[2], shard), at + size
+        if out and shard == last[2] and last[4] + rows <= rows_per_cell:
+            last[1], last[4] = end, last[4] + rows
+        else:
+            before = last[3] + last[4] if shard == last[2] else 0
+            out.append([first if out else 0, end, shard, before, rows])
+    return [tuple(x[:4]) for x in out]
 
 
 def shard_by_bytes(
@@ -105,21 +110,20 @@ def shard_by_bytes(
     """
     docs = docs.drop("size", "shard", "slot")
     docs = docs.withColumn("size", F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1)
-    docs = docs.withColumn("_key", sort_key(F.col(text), F.col(id_column)))
-    keys = staged(docs.select("_key", F.col("size").alias("_size")), "shard-keys")
-    cells = find_splitters(keys, shards, tolerance, rows_per_cell)
-    table = docs.sparkSession.createDataFrame(cells, "_depth int, _cell long, shard int, _before long")
-    placed, depth = docs, F.lit(0)
-    for d in range(max((c[0] for c in cells), default=0)):
-        divided = {(c[1] >> _MORE_BITS * (c[0] - d),) for c in cells if c[0] > d}
-        cut = docs.sparkSession.createDataFrame(sorted(divided), f"_cut{d} long")
-        placed = placed.join(F.broadcast(cut), _prefix(d) == F.col(f"_cut{d}"), "left")
-        depth = F.when(F.col(f"_cut{d}").isNotNull(), F.lit(d + 1)).otherwise(depth)
-    placed = placed.withColumn("_depth", depth).withColumn("_cell", _prefix(F.col("_depth")))
-    placed = placed.join(F.broadcast(table), ["_depth", "_cell"])
-    order = Window.partitionBy("_depth", "_cell").orderBy("_key", id_column, "size")
-    placed = placed.withColumn("slot", F.col("_before") + F.row_number().over(order) - 1)
-    return placed.select(*docs.drop("_key").columns, "shard", "slot")
+    key, first, end, before, part = (own_name(docs, c) for c in ("key", "first", "end", "before", "part"))
+    docs = docs.withColumn(key, sort_key(F.col(text), F.col(id_column)))
+    keys = staged(docs.select(F.col(key).alias("_key"), F.col("size").alias("_size")), "shard-keys")
+    # An interval is looked up by the leading bits that it shares with a row: most have one interval.
+    rest = _KEY_BITS - _FIRST_BITS
+    intervals = [
+        (p, *interval) for interval in find_splitters(keys, shards, tolerance, rows_per_cell) for p in range(interval[0] >> rest, (interval[1] - 1 >> rest) + 1)
+    ]
+    table = docs.sparkSession.createDataFrame(intervals, f"`{part}` long, `{first}` long, `{end}` long, shard int, `{before}` long")
+    inside = (F.col(key) >= F.col(first)) & (F.col(key) < F.col(end))
+    placed = docs.withColumn(part, F.shiftright(key, rest)).alias("d").join(F.broadcast(table).alias("t"), (F.col(f"d.{part}") == F.col(f"t.{part}")) & inside)
+    order = Window.partitionBy(first).orderBy(key, F.col(f"d.{id_column}"), "size")
+    placed = placed.withColumn("slot", F.col(before) + F.row_number().over(order) - 1)
+    return placed.select(*(f"d.`{c}`" for c in docs.columns if c != key), "shard", "slot")
 
 
 def byte_shards(spark, sf_dir: str) -> DataFrame:
