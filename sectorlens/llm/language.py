@@ -26,6 +26,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from sectorlens.llm.tokens import chunks, hash_spans, text_bytes, word_spans
 
 _U64 = np.uint64
+#: Bytes of words scored at a time.
+SLICE_BYTES = 1 << 18
 
 
 def _grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +90,12 @@ class ContextTrees:
 
     def word_costs(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Code length in bits of each word (rows) in each language (columns)."""
+        # A byte takes about 100 bytes of memory here, so words are scored in slices.
+        slices = np.flatnonzero(np.diff(np.cumsum(ends - starts) // SLICE_BYTES, prepend=0)) if len(starts) else []
+        parts = zip(np.split(starts, slices), np.split(ends, slices), strict=True)
+        return np.concatenate([self._costs(data, s, e) for s, e in parts])
+
+    def _costs(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         grams, word = _grams(data, starts, ends, self.order)
         out = np.zeros((len(starts), len(self.languages)))
         for column, (gram, cost, context, escape) in enumerate(self.trees):
@@ -113,7 +121,7 @@ def train(labelled: DataFrame, order: int = 4, rows_per_language: int = 2000, la
     """Fit context trees on rows of ``doc_id``, ``text`` and ``lang``.
 
     About ``rows_per_language`` rows of each language are used, chosen by a hash of
-    id and text, and grams seen once are left out if a language has over 100,000.  At most
+    id and text.  Grams of four or more bytes that were seen once are left out.  At most
     ``languages`` languages may occur.
     """
     labelled = labelled.where("text is not null and lang is not null")
@@ -129,7 +137,7 @@ def train(labelled: DataFrame, order: int = 4, rows_per_language: int = 2000, la
     lang = counts.column("lang").to_numpy()
     for name in names:
         gram, n = (counts.column(c).to_numpy()[lang == name] for c in ("gram", "n"))
-        often = n > (1 if len(n) > 100_000 else 0)
+        often = (n > 1) | (gram < 1 << 8 * 4)
         grams.append(gram[often])
         ns.append(n[often])
     return ContextTrees(names, grams, ns, order)
