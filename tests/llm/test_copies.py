@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from sectorlens.llm import near_copies
@@ -116,3 +117,23 @@ def test_repeated_passages_equal_brute_force(spark):
         want.append((i, len(words), len(gone), " ".join(w for p, w in enumerate(words) if p not in gone)))
     got = remove_repeats(_docs(spark, rows)).select("doc_id", "n_words", "n_removed", "kept_text").collect()
     assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_bands_find_nearly_all_links(spark):
+    """Bands alone, without the exact search: pairs at 80 to 90 % nearly always share one."""
+    rng = np.random.default_rng(3)
+    found = 0
+    for size in (5, 20, 300, 3000):
+        for _ in range(50):
+            both = rng.integers(0, 2**63, size, np.uint64) * np.uint64(2)
+            more = rng.integers(0, 2**63, max(1, size // 5), np.uint64) * np.uint64(2)
+            left, right = np.unique(both), np.unique(np.append(both, more))
+            found += np.isin(near_copies.bands(left), near_copies.bands(right)).any()
+    assert found >= 198
+
+
+def test_empty_bins_borrow_alike():
+    shingles = np.array([5, 1 << 40, 1 << 63], np.uint64)
+    got = near_copies.min_hashes(shingles, 64)
+    assert set(got.tolist()) == set(shingles.tolist())
+    assert (got == near_copies.min_hashes(shingles.copy(), 64)).all()
