@@ -133,7 +133,7 @@ def test_bands_find_nearly_all_links(spark):
 
 
 def test_empty_bins_borrow_alike():
-    shingles = np.array([5, 1 << 40, 1 << 63], np.uint64)
+    shingles = np.array([5, 1 << 60, 1 << 63], np.uint64)
     got = near_copies.min_hashes(shingles, 64)
     assert set(got.tolist()) == set(shingles.tolist())
     assert (got == near_copies.min_hashes(shingles.copy(), 64)).all()
