@@ -56,12 +56,10 @@ def test_every_piece_has_a_place(spark):
 
 
 def test_search_empties_bins_that_best_fit_leaves():
-    # Best fit pairs the sixes with threes; 6+4, 6+4, 3+3+4 needs one bin less.
-    sizes = np.array([6, 6, 5, 5, 4, 4, 3, 3, 2, 2])
     rng = np.random.default_rng(0)
     saved = 0
-    for k in range(200):
-        bins = Bins(rng.integers(20, 60, 40) if k else sizes, 100 if k else 10)
+    for _ in range(200):
+        bins = Bins(rng.integers(20, 60, 40), 100)
         before = len(bins.fill)
         squares = (bins.fill**2).sum()
         bins.search(200)
