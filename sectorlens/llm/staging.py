@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorlens.plans.workspace import new_work_dir
+from sectorlens.plans.workspace import new_work_dir, remove_own_folder
+
+#: Folders that this process wrote, by the frame that reads them.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def staged(frame: DataFrame, purpose: str) -> DataFrame:
@@ -16,7 +21,15 @@ def staged(frame: DataFrame, purpose: str) -> DataFrame:
     """
     path = new_work_dir(frame.sparkSession, purpose)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`staged` returned and that nothing will read again."""
+    for table in tables:
+        remove_own_folder(table.sparkSession, _written.pop(table))
 
 
 def sent_if_small(frame: DataFrame, most_rows: int) -> DataFrame:
