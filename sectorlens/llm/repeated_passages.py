@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from sectorlens.llm.recompression import Symbols, recompress
-from sectorlens.llm.staging import staged
+from sectorlens.llm.staging import discard, staged
 from sectorlens.llm.tokens import chunks, combine, hash_words, range_hashes, window_hashes
 
 _BASES = 0x9E3779B97F4A7C1D, 0xC2B2AE3D27D4EB4F
@@ -67,28 +67,25 @@ def _shared_symbols(docs: DataFrame, window: int, rounds: int) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "_text"):
             words, rows = hash_words(batch.column("_text"))
-            ids = batch.column("_doc").to_numpy()
-            s, number = _evidence(words, rows, window, rounds)
-            long = np.flatnonzero(np.diff(rows) >= window)
-            whole = np.array([_whole(words[rows[i] : rows[i + 1]]) for i in long], np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.append(s.name.astype(np.int64), whole[:, 0])),
-                    pa.array(np.append(np.zeros(len(s.name), np.int64), whole[:, 1])),
-                    pa.array(ids[np.append(s.text, long)]),
-                    pa.array(np.append(number, np.full(len(long), -1)).astype(np.int32)),
-                ],
-                ["symbol", "check", "_doc", "number"],
-            )
-
-    symbols = docs.mapInArrow(parse, "symbol long, check long, _doc long, number int")
-    shared = symbols.groupBy("symbol", "check").agg(F.min("_doc").alias("first"), F.max("_doc").alias("last"))
-    shared = _spread(staged(shared.where("first < last").drop("last"), "shared-symbols"), "2")
-    found = symbols.join(shared, ["symbol", "check"]).groupBy("_doc")
-    copy = F.when((F.col("number") < 0) & (F.col("first") < F.col("_doc")), F.col("check"))
-    return found.agg(
-        F.collect_set(F.when(F.col("number") >= 0, F.col("number"))).alias("shared"), F.collect_set(copy).alias("copies")
-    )
+            s, _ = _evidence(words, rows, window, rounds)
+            bounds = np.searchsorted(s.text, np.arange(len(rows)))
+            symbols = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(s.name.astype(np.int64)))
+            whole = [_whole(words[a:b]) if b - a >= window else (None, None) for a, b in zip(rows[:-1], rows[1:], strict=True)]
+            hashes = [pa.array([w[k] for w in whole], pa.int64()) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column("_doc"), symbols, *hashes], ["_doc", "symbols", "h1", "h2"])
+
+    # Stored, so that finding the shared ones and looking them up takes one parse.
+    parsed = staged(docs.mapInArrow(parse, "_doc long, symbols array<long>, h1 long, h2 long"), "symbols")
+    both = F.min("_doc").alias("first"), F.max("_doc").alias("last")
+    symbols = parsed.select("_doc", F.posexplode("symbols").alias("number", "symbol"))
+    shared = staged(symbols.groupBy("symbol").agg(*both).where("first < last").select("symbol"), "shared-symbols")
+    found = symbols.join(_spread(shared, "1"), "symbol").groupBy("_doc").agg(F.collect_set("number").alias("shared"))
+    whole = parsed.where("h1 is not null").select("_doc", "h1", "h2")
+    first = staged(whole.groupBy("h1", "h2").agg(*both).where("first < last").drop("last"), "copied-texts")
+    copies = whole.join(_spread(first, "2"), ["h1", "h2"]).where("first < _doc").groupBy("_doc").agg(F.collect_set("h2").alias("copies"))
+    out = staged(found.join(copies, "_doc", "full").select("_doc", "shared", "copies"), "shared-places")
+    discard(parsed, shared, first)
+    return out
 
 
 def _open_windows(docs: DataFrame, window: int, rounds: int) -> DataFrame:
@@ -137,8 +134,8 @@ def remove_repeats(
     key = F.coalesce(F.col(id_column).cast("long"), F.lit(_NO_ID)).alias("_doc")
     tag = F.shiftrightunsigned(F.xxhash64(text), _PLACE_BITS + 1).alias("_tag")
     keyed = docs.select(key, tag, F.col(text).alias("_text"))
-    shared = staged(_shared_symbols(keyed.select("_doc", "_text"), window, rounds), "shared-places")
-    there = keyed.join(_spread(shared, "size(shared) + size(copies)"), "_doc", "left")
+    shared = _shared_symbols(keyed.select("_doc", "_text"), window, rounds)
+    there = keyed.join(_spread(shared, "coalesce(size(shared), 0) + coalesce(size(copies), 0)"), "_doc", "left")
     windows = staged(_open_windows(there, window, rounds), "open-windows")
     first = windows.groupBy("h1", "h2").agg(F.min("_doc").alias("first"), F.max("_doc").alias("last"))
     later = windows.join(first.where("first < last"), ["h1", "h2"]).where("first < _doc")
