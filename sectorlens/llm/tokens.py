@@ -129,9 +129,9 @@ def window_hashes(words: np.ndarray, width: int, base: int) -> np.ndarray:
 
 
 def chunks(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each part holds about ``max_bytes`` of text, or one row."""
+    """Cut record batches so that each part holds about ``max_bytes`` of text or binary values, or one row."""
     for batch in batches:
-        column = batch.column(text).cast(pa.large_string())
+        column = batch.column(text).cast(pa.large_binary())
         offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
         at = 0
         while at < batch.num_rows:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sectorlens.llm import near_copies
 from sectorlens.llm.components import connected_components
 from sectorlens.llm.exact_copies import mark_copies
-from sectorlens.llm.near_copies import group_near_copies
+from sectorlens.llm.near_copies import fine_map, group_near_copies, maps_near
 from sectorlens.llm.repeated_passages import remove_repeats
 
 SCHEMA = "doc_id long, text string, kept string, size int"
@@ -137,3 +137,16 @@ def test_empty_bins_borrow_alike():
     got = near_copies.min_hashes(shingles, 64)
     assert set(got.tolist()) == set(shingles.tolist())
     assert (got == near_copies.min_hashes(shingles.copy(), 64)).all()
+
+
+def test_fine_maps_rule_out_no_similar_sets():
+    rng = np.random.default_rng(5)
+    for size in (1, 4, 300, 511, 513, 3000):
+        both = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        for own in (0, size // 9, size // 5, size):
+            one = np.unique(np.append(both, rng.integers(0, 1 << 63, own, dtype=np.uint64)))
+            other = np.unique(both)
+            if 100 * len(other) >= 80 * len(one):
+                assert maps_near(fine_map(one), fine_map(other), 80)
+            elif own == size > 4:
+                assert not maps_near(fine_map(one), fine_map(other), 80)
