@@ -7,6 +7,9 @@ source gets a whole number of blocks.  Inside a shard the documents, in seeded
 order, form one stream of words that is cut into blocks; the shard takes its
 number of them, seeded, and starts over when it needs more than it has.
 
+A source whose target is only a few blocks long would get none of them or far too much.
+Such sources are apportioned among themselves in shorter blocks.
+
 Shards are parts of a source of bounded size, so a source that holds most of
 the corpus is handled by many tasks.
 """
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-from sectorlens.llm.staging import staged
+from sectorlens.llm.staging import own_name, staged
 from sectorlens.llm.tokens import chunks
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -70,6 +74,24 @@ def highest_quotients(shares: dict, seats: int) -> dict:
     return given
 
 
+def block_quotas(targets: dict, block_words: int, least_blocks: int = 100) -> dict:
+    """(length, number) of the blocks of every source.
+
+    A source's blocks are halved until its target has ``least_blocks`` of them or they are
+    single words; sources with blocks of one length share those by highest quotients.
+    """
+    groups = defaultdict(dict)
+    for k, target in targets.items():
+        length = block_words
+        while length > 1 and target < least_blocks * length:
+            length //= 2
+        groups[length][k] = target
+    quotas = {}
+    for length, own in groups.items():
+        quotas |= {k: (length, n) for k, n in highest_quotients(own, round(sum(own.values()) / length)).items()}
+    return quotas
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[int] = (5, 2, 1),
@@ -88,19 +110,20 @@ def mix_sources(
     mix takes of it, at most ``most`` times each; ``spans`` has the word ranges
     [start, end) and how often each is taken.  A document without words is taken
     0 times.  The number of sources and their shards must fit the driver: it holds
-    one number for each.  Rows that share id and text count once in the stream and
-    get the same answer.  Columns of these names in the input are replaced.
+    one number for each.  Rows that share id and text get the same answer, so what is
+    taken of them counts once for each.  Columns of these names in the input are replaced.
     """
     docs = docs.drop("size", "source_size", "target", "taken", "spans")
     row = F.xxhash64(F.lit(seed), F.col(id_column).cast("string"), F.col(text))
     rows = docs.withColumn("size", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"))
-    rows = rows.withColumn("_order", row)
+    order = own_name(docs, "_order")
+    rows = rows.withColumn(order, row)
     # All statistics read the stored counts; the texts are gone through once for them.
-    counts = staged(rows.select("_order", F.col(source).alias("_source"), "size"), "word-counts")
+    counts = staged(rows.select(F.col(order).alias("_order"), F.col(source).alias("_source"), "size"), "word-counts")
     total = counts.groupBy("_source").agg(F.sum("size").alias("n")).collect()
     sizes = {r["_source"]: r["n"] for r in sorted(total, key=lambda r: (r["_source"] is None, r["_source"] or ""))}
     targets = capped_targets(sizes, {k: weights[i % len(weights)] for i, k in enumerate(sizes)}, most)
-    quotas = highest_quotients(targets, round(sum(targets.values()) / block_words))
+    quotas = block_quotas(targets, block_words)
 
     spark = docs.sparkSession
     plan = spark.createDataFrame(
@@ -110,40 +133,48 @@ def mix_sources(
     counts = counts.join(F.broadcast(plan), F.col("_source").eqNullSafe(F.col("_p_source")))
     counts = counts.withColumn("_shard", F.pmod(F.xxhash64("_order"), "_shards"))
     filled = counts.groupBy("_source", "_shard").agg(F.sum("size").alias("n")).collect()
+    shards = defaultdict(dict)
+    for r in sorted(filled, key=lambda r: r["_shard"]):
+        shards[r["_source"]][r["_shard"]] = r["n"]
     shard_quota = []
-    for k in sizes:
-        own = {r["_shard"]: r["n"] for r in sorted(filled, key=lambda r: r["_shard"]) if r["_source"] == k}
-        shard_quota += [(k, s, own[s], q) for s, q in highest_quotients(own, quotas[k]).items()]
-    quota = spark.createDataFrame(shard_quota, "_q_source string, _q_shard long, _stream long, _quota long")
+    for k, own in shards.items():
+        length, blocks = quotas[k]
+        shard_quota += [(k, s, own[s], length, q) for s, q in highest_quotients(own, blocks).items()]
+    quota = spark.createDataFrame(shard_quota, "_q_source string, _q_shard long, _stream long, _length long, _quota long")
     counts = counts.join(
         F.broadcast(quota), F.col("_source").eqNullSafe(F.col("_q_source")) & (F.col("_shard") == F.col("_q_shard"))
     )
-    taken = _take_blocks(counts, block_words, most, seed)
-    rows = rows.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_p_source"))).join(taken, "_order", "left")
+    taken = _take_blocks(counts, most, seed).withColumnRenamed("_order", order)
+    planned = own_name(docs, "_planned")
+    plan = plan.select(F.col("_p_source").alias(planned), "source_size", "target")
+    rows = rows.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col(planned))).join(taken, order, "left")
     rows = rows.withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
     return rows.select(*docs.columns, "size", "source_size", "target", "taken", "spans")
 
 
-def _take_blocks(counts: DataFrame, block_words: int, most: int, seed: int) -> DataFrame:
-    """Lay each shard's documents end to end, cut the stream into blocks and take the quota."""
+def _take_blocks(counts: DataFrame, most: int, seed: int) -> DataFrame:
+    """Lay each shard's documents end to end, cut the stream into blocks and take the quota.
+
+    Repeats of a row lie in the stream word by word: first all copies of its first word.
+    """
     shard = ["_source", "_shard"]
     stream = Window.partitionBy(*shard).orderBy("_order")
-    light = counts.select("_order", *shard, "_stream", "_quota", "size")
-    placed = light.where("size > 0").dropDuplicates(["_order"])
-    placed = placed.withColumn("_end", F.sum("size").over(stream.rowsBetween(Window.unboundedPreceding, 0)))
-    placed = placed.withColumn("_start", F.col("_end") - F.col("size"))
-    placed = placed.withColumn("_blocks", F.ceil(F.col("_stream") / block_words))
-    pieces = placed.withColumn(
-        "_block", F.explode(F.sequence(F.floor(F.col("_start") / block_words), F.floor((F.col("_end") - 1) / block_words)))
-    )
+    light = counts.where("size > 0").groupBy("_order", *shard, "_stream", "_length", "_quota", "size")
+    placed = light.agg(F.count(F.lit(1)).alias("_copies")).withColumn("_long", F.col("size") * F.col("_copies"))
+    placed = placed.withColumn("_end", F.sum("_long").over(stream.rowsBetween(Window.unboundedPreceding, 0)))
+    placed = placed.withColumn("_start", F.col("_end") - F.col("_long"))
+    placed = placed.withColumn("_blocks", F.ceil(F.col("_stream") / F.col("_length")))
+    first, last = F.floor(F.col("_start") / F.col("_length")), F.floor((F.col("_end") - 1) / F.col("_length"))
+    pieces = placed.withColumn("_block", F.explode(F.sequence(first, last)))
     by_chance = Window.partitionBy(*shard).orderBy(F.xxhash64(F.lit(seed), *shard, "_block"), "_block")
     pieces = pieces.withColumn("_rank", F.dense_rank().over(by_chance))
     times = F.floor(F.col("_quota") / F.col("_blocks")) + (F.col("_rank") <= F.col("_quota") % F.col("_blocks")).cast("long")
-    low = F.greatest(F.col("_block") * block_words, F.col("_start")) - F.col("_start")
-    high = F.least((F.col("_block") + 1) * block_words, F.col("_end")) - F.col("_start")
+    low = F.greatest(F.col("_block") * F.col("_length"), F.col("_start")) - F.col("_start")
+    high = F.least((F.col("_block") + 1) * F.col("_length"), F.col("_end")) - F.col("_start")
+    start, end = (F.ceil(at / F.col("_copies")) for at in (low, high))
     return (
-        pieces.select("_order", low.alias("start"), high.alias("end"), F.least(times, F.lit(most)).alias("times"))
-        .where("times > 0")
+        pieces.select("_order", start.alias("start"), end.alias("end"), F.least(times, F.lit(most)).alias("times"))
+        .where("times > 0 and start < end")
         .groupBy("_order")
         .agg(
             F.sum(F.expr("(end - start) * times")).alias("taken"),

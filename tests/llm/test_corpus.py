@@ -36,6 +36,18 @@ def test_mix_takes_its_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_small_sources_and_repeated_rows_come_near_their_targets(spark):
+    rows = [(i, f"a{i} b c", "tiny") for i in range(2)] + [(i, " w" * (20 + i % 50), "big") for i in range(400)]
+    rows += [(7000, " r" * 60, "twin")] * 40 + [(7001 + i, " s" * 50, "twin") for i in range(90)]
+    docs = spark.createDataFrame([(*r, "x", "y", "z") for r in rows], "doc_id long, text string, source string, _order string, _p_source string, _shards string")
+    mixed = mix_sources(docs)
+    got = mixed.toPandas()
+    assert len(got) == len(rows) and (got.taken <= 3 * got["size"]).all() and set(got["_order"] + got["_p_source"] + got["_shards"]) == {"xyz"}
+    for name, part in got.groupby("source"):
+        assert abs(part.taken.sum() - part.target.iloc[0]) <= 0.03 * part.target.iloc[0], name
+    assert sum(len(r.text.split()) for r in take_spans(mixed).collect()) == got.taken.sum()
+
+
 def test_shards_have_near_equal_bytes_and_no_gaps(spark):
     rows = [(i, "copy" * 20 if i % 3 == 0 else f"text {i} " * (i % 9), 5) for i in range(3000)] + [(None, None, 5), (1, "x" * 3000, 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, shard int")
