@@ -150,3 +150,10 @@ def test_fine_maps_rule_out_no_similar_sets():
                 assert maps_near(fine_map(one), fine_map(other), 80)
             elif own == size > 4:
                 assert not maps_near(fine_map(one), fine_map(other), 80)
+
+
+def test_folded_maps_equal_maps_of_fewer_cells(spark):
+    shingles = np.unique(np.random.default_rng(3).integers(0, 2**63, 700).astype(np.uint64))
+    frame = spark.createDataFrame([(near_copies.parity_map(shingles).tolist(),)], "map array<long>")
+    odd = np.bincount((shingles % np.uint64(512)).astype(np.int64), minlength=512) & 1
+    assert frame.select(near_copies.folded_map(frame["map"])).first()[0] == np.packbits(odd.astype(bool)).view(np.int64).tolist()
