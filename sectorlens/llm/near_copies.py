@@ -33,8 +33,8 @@ _U64 = np.uint64
 _NO_ID = 1 << 62
 #: Up to this many ids, or parity maps, are sent to every executor.
 _SMALL, _SMALL_MAPS = 2_000_000, 400_000
-#: Shingles are counted in 2**20 cells, over about so many texts.
-_CELL_BITS, _COUNTED = 20, 100_000
+#: Shingles are counted in 2**20 cells.
+_CELL_BITS = 20
 #: 64-bit words of a parity map, and of one that is folded to fewer cells.
 _MAP, _FOLDED = 32, 8
 #: Texts of a bucket that are compared in one piece.
@@ -66,12 +66,10 @@ def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def _commonness(docs: DataFrame, width: int) -> np.ndarray:
-    """How often shingles of each cell occur in a sample of the texts.
+    """How often shingles of each cell occur in all texts.
 
     This orders the shingles.  Any order gives the same groups; a good one gives small buckets.
     """
-    share = min(1.0, _COUNTED / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("_doc"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << _CELL_BITS, np.int64)
@@ -81,7 +79,7 @@ def _commonness(docs: DataFrame, width: int) -> np.ndarray:
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
 
-    found = sample.select("_text").mapInArrow(tally, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    found = docs.select("_text").mapInArrow(tally, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(1 << _CELL_BITS, np.uint16)
     out[found["cell"].to_numpy()] = np.minimum(found["n"].to_numpy(), 65_535)
     return out

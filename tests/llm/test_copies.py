@@ -71,6 +71,11 @@ def test_near_copies_equal_brute_force(spark):
     assert sorted((r.component_id is None, r.kept) for r in got if r.doc_id is None) == [(False, False), (True, True)]
 
 
+def test_shingles_are_counted_in_all_texts(spark):
+    docs = spark.range(150_000).select(F.col("id").alias("_doc"), F.concat("id", F.lit(" follows")).alias("_text"))
+    assert near_copies._commonness(docs, 2).sum(dtype=int) == 150_000
+
+
 def test_pairs_in_a_crowded_family_are_all_found(spark, monkeypatch):
     """Texts of one template just under the threshold, some with a partner just above it."""
     monkeypatch.setattr(near_copies, "_BLOCK", 50)
