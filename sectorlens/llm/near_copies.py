@@ -80,8 +80,8 @@ def _commonness(docs: DataFrame, width: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
 
     found = docs.select("_text").mapInArrow(tally, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(1 << _CELL_BITS, np.uint16)
-    out[found["cell"].to_numpy()] = np.minimum(found["n"].to_numpy(), 65_535)
+    out = np.zeros(1 << _CELL_BITS, np.int64)
+    out[found["cell"].to_numpy()] = found["n"].to_numpy()
     return out
 
 
@@ -131,7 +131,8 @@ def bands(shingles: np.ndarray) -> np.ndarray:
 
 def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Size, 128-bit hash, rare shingles, parity map and bands of every text's set; null for a text without words."""
-    common = _commonness(docs, width)
+    # Ranks order the cells as their counts do and take half the memory.
+    common = np.unique(_commonness(docs, width), return_inverse=True)[1].astype(np.uint32)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "_text"):

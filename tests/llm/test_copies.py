@@ -76,6 +76,11 @@ def test_shingles_are_counted_in_all_texts(spark):
     assert near_copies._commonness(docs, 2).sum(dtype=int) == 150_000
 
 
+def test_very_common_shingles_are_told_apart(spark):
+    docs = spark.range(150_000).select(F.col("id").alias("_doc"), F.lit("two words").alias("_text"))
+    assert near_copies._commonness(docs, 2).max() == 150_000
+
+
 def test_pairs_in_a_crowded_family_are_all_found(spark, monkeypatch):
     """Texts of one template just under the threshold, some with a partner just above it."""
     monkeypatch.setattr(near_copies, "_BLOCK", 50)
