@@ -6,6 +6,7 @@ from decimal import Decimal as D
 import pytest
 
 from sectorlens.operators import adjustments, clean, cycles, gaps, risk, trading
+from sectorlens.operators.series import series_pieces
 
 DAY0 = dt.date(2021, 1, 4)
 
@@ -133,3 +134,12 @@ def test_momentum(spark):
 @pytest.mark.parametrize("fn", [cycles.market_corrections, cycles.market_cycle_leaders])
 def test_no_bars(spark, fn):
     assert fn(bars(spark, {"M": [1]}, "index_name").limit(0), "M").isEmpty()
+
+
+def test_series_are_dealt_to_as_many_pieces_as_their_lines_need(spark):
+    least = spark.sparkContext.defaultParallelism
+    assert series_pieces(spark.range(1000), most=10) == max(100, least)
+    assert series_pieces(spark.range(1000)) == least
+    actions = spark.createDataFrame([], "symbol string, ex_date date, action string, amount double, announced_at timestamp")
+    stocks = bars(spark, {"A": [1, 2], "B": [3, 4]}, "symbol")
+    assert adjustments.adjusted_bars(stocks, actions, 5).rdd.getNumPartitions() == 5
