@@ -142,4 +142,5 @@ def test_series_are_dealt_to_as_many_pieces_as_their_lines_need(spark):
     assert series_pieces(spark.range(1000)) == least
     actions = spark.createDataFrame([], "symbol string, ex_date date, action string, amount double, announced_at timestamp")
     stocks = bars(spark, {"A": [1, 2], "B": [3, 4]}, "symbol")
-    assert adjustments.adjusted_bars(stocks, actions, 5).rdd.getNumPartitions() == 5
+    for found in (adjustments.adjusted_bars(stocks, actions, 5), adjustments.split_notice_audit(stocks, actions, 5)):
+        assert found.rdd.getNumPartitions() == 5
