@@ -129,3 +129,17 @@ def test_clean_matches_bruteforce(spark, data_root, sf):
             got[(r[0], r.trade_date)] = vals
         assert len(got) == len(want)
         assert got == want
+
+
+def _stock_lines(spark):
+    return lines_frame(spark, {("stock_A.csv", "2024-01-01T00:00:00"): ["Date,Open,High,Low,Close,Volume", "2024-01-01,1,1,1,1,1"]})
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_are_dealt_before_they_are_sorted(spark):
+    # A plan is printed from its last step to its first.
+    plan = _plan(clean.deduped_bars(_stock_lines(spark), STOCKS, "error"))
+    assert plan.index("partial_max_by") < plan.index("Exchange hashpartitioning(symbol")
