@@ -139,6 +139,10 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_each_line_and_header_is_split_once(spark):
+    assert _plan(clean.deduped_bars(_stock_lines(spark), STOCKS, "error")).count("regexp_extract_all(") == 2
+
+
 def test_lines_are_dealt_before_they_are_sorted(spark):
     # A plan is printed from its last step to its first.
     plan = _plan(clean.deduped_bars(_stock_lines(spark), STOCKS, "error"))
