@@ -147,3 +147,13 @@ def test_lines_are_dealt_before_they_are_sorted(spark):
     # A plan is printed from its last step to its first.
     plan = _plan(clean.deduped_bars(_stock_lines(spark), STOCKS, "error"))
     assert plan.index("partial_max_by") < plan.index("Exchange hashpartitioning(symbol")
+
+
+def test_many_headers_leave_the_lines_in_place(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(name, "100")
+    try:
+        plan = _plan(clean.typed_lines(_stock_lines(spark), STOCKS, "error"))
+    finally:
+        spark.conf.unset(name)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
