@@ -91,6 +91,7 @@ def refresh_table(
     valid = clean.valid_bars(lines.drop("refresh_date"), layout, "error" if layout is STOCKS else "skip")
     (
         valid.withColumn("refresh_date", landing_day())
+        .repartition(*key, "refresh_date")
         .groupBy(*key, "refresh_date")
         .agg(F.max_by(bar, clean.arrival_order()).alias("bar"))
         .withColumn("bucket", bucket_of(layout.key, BUCKETS))
@@ -102,15 +103,15 @@ def refresh_table(
     if stored:
         before = spark.read.parquet(*stored).select(*key, F.lit(None).cast("date").alias("refresh_date"), bar)
         states = before.withColumn("bucket", bucket_of(layout.key, BUCKETS)).unionByName(states)
-    days = Window.partitionBy(*key).orderBy(F.col("refresh_date").asc_nulls_first())
-    states = states.withColumn("before", F.lag("bar").over(days)).withColumn("last", F.lead("bar").over(days).isNull())
-
-    bars = clean.with_daily_returns(states.where("last").select(*key, "bar.*", "bucket"), layout.key)
-    bars = bars.select(*clean.bar_columns(layout), "bucket").repartition("bucket")
+    # Bars are dealt to their buckets once; each window below names the bucket first and finds its rows in place.
+    days = Window.partitionBy("bucket", *key).orderBy(F.col("refresh_date").asc_nulls_first())
+    last = states.repartition("bucket").withColumn("last", F.lead("bar").over(days).isNull()).where("last")
+    bars = clean.with_daily_returns(last.select(*key, "bar.*", "bucket"), ["bucket", layout.key])
+    bars = bars.select(*clean.bar_columns(layout), "bucket")
     bars.write.partitionBy("bucket").parquet(f"{table_dir}/bars/{version}")
 
     copies = lines.select("refresh_date", "file_name", "landed_at").distinct().groupBy("refresh_date")
-    changed = states.where("refresh_date is not null").groupBy("refresh_date")
+    changed = states.withColumn("before", F.lag("bar").over(days)).where("refresh_date is not null").groupBy("refresh_date")
     changed = changed.agg(
         F.count_if(F.col("before").isNull()).alias("new_bars"),
         F.count_if(F.col("before").isNotNull() & ~F.col("bar").eqNullSafe(F.col("before"))).alias("revised_bars"),
