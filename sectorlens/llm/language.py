@@ -26,8 +26,14 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from sectorlens.llm.tokens import chunks, hash_spans, text_bytes, word_spans
 
 _U64 = np.uint64
-#: Bytes of words scored at a time.
-SLICE_BYTES = 1 << 18
+#: Bytes of words scored, and counted, at a time.
+SLICE_BYTES, COUNTED_BYTES = 1 << 18, 1 << 19
+
+
+def word_slices(starts: np.ndarray, ends: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut the words of a text into runs of about ``size`` bytes."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(ends - starts) // size, prepend=0)) if len(starts) else []
+    return zip(np.split(starts, cuts), np.split(ends, cuts), strict=True)
 
 
 def _grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,21 +59,24 @@ def _grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, order: int) -
     return out, word
 
 
-def count_contexts(texts: DataFrame, order: int) -> DataFrame:
-    """(lang, gram, n) over all rows of ``lang`` and ``text``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
-            langs = np.array(batch.column("lang").to_pylist(), object)
-            for lang in sorted(set(langs)):
-                data, offsets = text_bytes(batch.column("text").filter(pa.array(langs == lang)))
-                starts, ends, _ = word_spans(data, offsets)
-                grams, n = np.unique(_grams(data, starts, ends, order)[0], return_counts=True)
+def count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    """(lang, gram, n) of batches of ``lang`` and ``text``; a gram may come several times."""
+    for batch in chunks(batches, "text"):
+        langs = np.array(batch.column("lang").to_pylist(), object)
+        for lang in sorted(set(langs)):
+            data, offsets = text_bytes(batch.column("text").filter(pa.array(langs == lang)))
+            starts, ends, _ = word_spans(data, offsets)
+            # A byte takes about 100 bytes of memory here.
+            for s, e in word_slices(starts, ends, COUNTED_BYTES):
+                grams, n = np.unique(_grams(data, s, e, order)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(grams), pa.string()), pa.array(grams.astype(np.int64)), pa.array(n)], ["lang", "gram", "n"]
                 )
 
-    counts = texts.select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
+
+def count_contexts(texts: DataFrame, order: int) -> DataFrame:
+    """(lang, gram, n) over all rows of ``lang`` and ``text``."""
+    counts = texts.select("lang", "text").mapInArrow(lambda batches: count_grams(batches, order), "lang string, gram long, n long")
     return counts.where("gram != 0").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
@@ -91,9 +100,7 @@ class ContextTrees:
     def word_costs(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Code length in bits of each word (rows) in each language (columns)."""
         # A byte takes about 100 bytes of memory here, so words are scored in slices.
-        slices = np.flatnonzero(np.diff(np.cumsum(ends - starts) // SLICE_BYTES, prepend=0)) if len(starts) else []
-        parts = zip(np.split(starts, slices), np.split(ends, slices), strict=True)
-        return np.concatenate([self._costs(data, s, e) for s, e in parts])
+        return np.concatenate([self._costs(data, s, e) for s, e in word_slices(starts, ends, SLICE_BYTES)])
 
     def _costs(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         grams, word = _grams(data, starts, ends, self.order)

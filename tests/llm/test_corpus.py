@@ -1,9 +1,12 @@
 """Mixing, sharding, benchmark overlap and language identification on small rows."""
 
+import tracemalloc
 from fractions import Fraction
 
+import pyarrow as pa
+
 from sectorlens.llm.benchmark_overlap import mark_contaminated
-from sectorlens.llm.language import identify, train
+from sectorlens.llm.language import count_grams, identify, train
 from sectorlens.llm.mixing import capped_targets, highest_quotients, mix_sources, take_spans
 from sectorlens.llm.sharding import shard_by_bytes
 
@@ -97,3 +100,14 @@ def test_languages_of_unseen_texts(spark):
     got = [(r.doc_id, r.lang_pred) for r in identify(docs, model).collect()]
     assert got[1:] == [(1, "en"), (2, "de"), (3, "fr"), (4, "und"), (5, "und"), (6, "und")]
     assert identify(docs, train(spark.createDataFrame([], "doc_id long, text string, lang string"))).where("lang_pred != 'und'").count() == 0
+
+
+def test_contexts_of_long_texts_are_counted_in_little_memory():
+    texts = pa.RecordBatch.from_pydict({"lang": ["en"], "text": ["some words of text here " * 170_000]})
+    tracemalloc.start()
+    try:
+        total = sum(sum(batch.column("n").to_pylist()) for batch in count_grams(iter([texts]), 4))
+        assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    finally:
+        tracemalloc.stop()
+    assert total == 5 * 170_000 * len("somewordsoftexthere")
