@@ -1,10 +1,9 @@
 """Aligning the tokens that two tokenizers make of the same texts.
 
 One tokenizer is byte-level BPE (tokenizers), the other BPE with byte fallback
-(sentencepiece).  Their offsets and spans give coarse cuts: where a token ends inside a
-multibyte character, or stands for a single byte of one, the decoded bytes of the tokens
-give the exact place.  Byte positions where tokens of both end cut a text into groups, and
-tokens whose bytes overlap are linked.
+(sentencepiece).  The decoded bytes of the tokens give the exact place where each ends, also
+inside a multibyte character.  Byte positions where tokens of both end cut a text into
+groups, and tokens whose bytes overlap are linked.
 
 Neither tokenizer makes a token across a space between two other characters, so texts are
 aligned stretch by stretch, and each task aligns every different stretch once.
@@ -16,7 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,7 @@ from sectorlens.llm.word_ids import BYTE_LETTERS
 
 #: Stretches kept by each worker, about 400 bytes each, and the longest kept.
 MOST_STRETCHES, LONGEST_STRETCH = 400_000, 64
-#: Stretches encoded at a time; their tokens with all spans take some kilobytes each.
+#: Stretches encoded at a time.
 _SLICE = 5000
 #: Up to this many pairs of ids, of 20 bytes each, are sent to every executor.
 _SMALL = 4_000_000
@@ -58,6 +57,11 @@ class Aligner(dict):
         self.bytes_b = [
             bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace(_SPACE, " ").encode() for i, p in enumerate(names)
         ]
+        self.size_a = np.zeros(max(self.bytes_a) + 1, np.int64)
+        self.size_a[[*self.bytes_a]] = [*map(len, self.bytes_a.values())]
+        self.size_b = np.array([*map(len, self.bytes_b)], np.int64)
+        # Every id as it is written inside a group, at the end of its A ids and at the end of its B ids.
+        self.written = np.array([[f"{i}{mark}" for mark in ",|;"] for i in range(max(len(self.size_a), len(names)))], object)
         # Without this, a piece could reach over a space that separates two stretches.
         self.apart = not any(_SPACE in p.lstrip(_SPACE) for p in names)
 
@@ -72,19 +76,35 @@ class Aligner(dict):
             self._align(new[at : at + _SLICE])
 
     def _align(self, new: list[str]) -> None:
-        encoded = self.a.encode_batch([f" {x}" for x in new], add_special_tokens=False)
-        pieces = self.b.encode(new, return_type="proto", num_threads=1)
-        for text, a, b in zip(new, encoded, pieces, strict=True):
-            ids_a, ids_b = a.ids, [p.id for p in b.pieces]
+        encoded = self.a.encode_batch_fast([f" {x}" for x in new], add_special_tokens=False)
+        kept = []
+        for text, a, b in zip(new, [e.ids for e in encoded], self.b.encode(new, out_type=int, num_threads=1), strict=True):
             whole = f" {text}".encode()
-            own_a, own_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-            if b"".join(own_a) != whole or b"".join(own_b) != whole:
+            if b"".join([self.bytes_a[i] for i in a]) == whole == b"".join([self.bytes_b[i] for i in b]):
+                kept.append((text, a, b))
+            else:
                 self[text] = None, b"", 0
-                continue
-            ends_a, ends_b = [end for _, end in a.offsets], [p.end + 1 for p in b.pieces]
-            if len(whole) > len(text) + 1:  # cuts lie around, not inside, characters of several bytes
-                ends_a, ends_b = (list(accumulate(map(len, own))) for own in (own_a, own_b))
-            self[text] = *_merge(ids_a, ends_a, ids_b, ends_b), len(ids_a)
+        if kept:
+            self._merge(*zip(*kept, strict=True))
+
+    def _merge(self, texts: tuple[str, ...], ids_a: tuple[list[int], ...], ids_b: tuple[list[int], ...]) -> None:
+        """Keep each text's groups as ``a1,a2|b1;a3|b2``, and its linked pairs of ids as 64-bit integers."""
+        a, b = (np.array([*chain.from_iterable(ids)], np.int64) for ids in (ids_a, ids_b))
+        # Texts lie end to end here, and tokens of both end where a text does.
+        ends_a, ends_b = self.size_a[a].cumsum(), self.size_b[b].cumsum()
+        ends = np.union1d(ends_a, ends_b)
+        links = (a[np.searchsorted(ends_a, ends)] << 32 | b[np.searchsorted(ends_b, ends)]).tobytes()
+        last_a, last_b = np.isin(ends_a, ends_b), np.isin(ends_b, ends_a)
+        group = np.concatenate([last_a.cumsum() - last_a, last_b.cumsum() - last_b])
+        order = np.argsort(group, kind="stable")
+        written = self.written[np.concatenate([a, b]), np.concatenate([last_a, last_b * 2])][order].tolist()
+        n_a, n_b = (np.array([*map(len, ids)]) for ids in (ids_a, ids_b))
+        tokens = (n_a + n_b).cumsum().tolist()
+        linked = (np.searchsorted(ends, ends_a[n_a.cumsum() - 1], side="right") * 8).tolist()
+        token = link = 0
+        for text, to_token, to_link, n in zip(texts, tokens, linked, n_a.tolist(), strict=True):
+            self[text] = "".join(written[token:to_token])[:-1], links[link:to_link], n
+            token, link = to_token, to_link
 
     def forget(self, texts: list[list[str]]) -> None:
         """Drop everything when there is too much, and long stretches always."""
@@ -96,21 +116,6 @@ class Aligner(dict):
                     self.pop(x, None)
 
 
-def _merge(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]) -> tuple[str, bytes]:
-    """Groups as ``a1,a2|b1;a3|b2``, and the linked pairs of ids as 64-bit integers."""
-    links, groups = [], []
-    i = j = from_a = from_b = 0
-    while i < len(ids_a):
-        links.append(ids_a[i] << 32 | ids_b[j])
-        end_a, end_b = ends_a[i], ends_b[j]
-        i += end_a <= end_b
-        j += end_b <= end_a
-        if end_a == end_b:
-            groups.append(f"{','.join(map(str, ids_a[from_a:i]))}|{','.join(map(str, ids_b[from_b:j]))}")
-            from_a, from_b = i, j
-    return ";".join(groups), np.array(links, np.int64).tobytes()
-
-
 @lru_cache(maxsize=1)
 def _aligner(byte_level: str, pieces: str) -> Aligner:
     return Aligner(byte_level, pieces)

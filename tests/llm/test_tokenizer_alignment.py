@@ -77,3 +77,12 @@ def test_alignment_equals_brute_force(spark, files):
 def test_no_texts(spark, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert link_strength(align_tokens(docs, *files)).count() == 0
+
+
+def test_stretches_learned_together_equal_those_learned_alone(files):
+    stretches = sorted({x for text in TEXTS if text for x in Aligner(*files).stretches(text)})
+    together, alone = Aligner(*files), Aligner(*files)
+    together.learn(set(stretches))
+    for x in stretches:
+        alone.learn({x})
+    assert dict(together) == dict(alone)
