@@ -37,6 +37,9 @@ _SMALL, _SMALL_MAPS = 2_000_000, 400_000
 _CELL_BITS = 20
 #: 64-bit words of a parity map, and of one that is folded to fewer cells.
 _MAP, _FOLDED = 32, 8
+#: Words of maps that are folded as far as their sets allow, and how many shingles each word can take.
+#: More would fill the cells, so that maps of different sets look alike.
+_WIDTHS, _PER_WORD = (4, 8, 16, _MAP), 80
 #: Texts of a bucket that are compared in one piece.
 _BLOCK = 1000
 #: Bands, and bins in each; texts at 80 % share none of them once in 20 million pairs.
@@ -228,9 +231,43 @@ def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     return _beside_centres(likely, texts, lambda column: shingle_sets(column, width), similar)
 
 
-def folded_map(cells: Column) -> Column:
-    """A parity map with a quarter of the cells: each holds an odd number of shingles if an odd number of its four did."""
-    return F.array(*(reduce(Column.bitwiseXOR, (cells[k] for k in range(i, _MAP, _FOLDED))) for i in range(_FOLDED)))
+def folded_map(cells: Column, words: int = _FOLDED) -> Column:
+    """A parity map with fewer cells: each holds an odd number of shingles if an odd number of those folded into it did."""
+    return F.array(*(reduce(Column.bitwiseXOR, (cells[k] for k in range(i, _MAP, words))) for i in range(words)))
+
+
+def fitted_map(cells: Column, n: Column) -> Column:
+    """A parity map with as few cells as tell sets of ``n`` shingles apart."""
+    out = cells
+    for words in reversed(_WIDTHS[:-1]):
+        out = F.when(n <= words * _PER_WORD, folded_map(cells, words)).otherwise(out)
+    return out
+
+
+class FittedMaps:
+    """Fitted maps of many sets, ready to be compared; the larger of two maps is folded to the smaller."""
+
+    def __init__(self, maps: pa.ListArray) -> None:
+        starts, cells = maps.offsets.to_numpy().astype(np.int64), maps.values.to_numpy()
+        self.size, self.folded = np.diff(starts), {}
+        for words in _WIDTHS:
+            rows = np.flatnonzero(self.size >= words)
+            place = np.zeros(len(self.size), np.int32)
+            place[rows] = np.arange(len(rows))
+            folded = np.empty((len(rows), words), np.int64)
+            for own in (w for w in _WIDTHS if w >= words):
+                of = rows[self.size[rows] == own]
+                whole = cells[starts[of, None] + np.arange(own)].reshape(-1, own // words, words)
+                folded[place[of]] = np.bitwise_xor.reduce(whole, 1)
+            self.folded[words] = place, folded
+
+    def apart(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """In how many cells the maps of each pair of rows differ."""
+        out, width = np.zeros(len(x), np.int64), np.minimum(self.size[x], self.size[y])
+        for words, (place, folded) in self.folded.items():
+            at = np.flatnonzero(width == words)
+            out[at] = np.bitwise_count((folded[place[x[at]]] ^ folded[place[y[at]]]).view(_U64)).sum(1, dtype=np.int64)
+        return out
 
 
 def _possible(pairs: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
@@ -276,13 +313,13 @@ def _blocks(buckets: DataFrame) -> DataFrame:
 def _meetings(blocks: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of a block in different groups that sizes and parity maps don't rule out.
 
-    Maps are larger than all else in a block's rows, so they are looked up after the exchange
-    if all of them fit in memory.
+    ``maps`` are fitted.  They are larger than all else in a block's rows, so they are looked up
+    after the exchange if all of them fit in memory.
     """
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
         block, own, other, doc, group, n = (rows[c].to_numpy() for c in ("block", "own", "other", "_doc", "_group", "n"))
-        maps = rows["map"].combine_chunks().flatten().to_numpy().reshape(-1, _MAP)
+        maps = FittedMaps(pa.concat_arrays(rows["map"].chunks))
         at, away, found = np.arange(len(block)), 0, [np.empty((2, 0), np.int64)]
         while len(at):
             away += 1
@@ -292,8 +329,7 @@ def _meetings(blocks: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
             meet = (own[at] == other[to]) & (group[at] != group[to])
             meet &= np.minimum(n[at], n[to]) * 100 >= np.maximum(n[at], n[to]) * percent
             x, y = at[meet], to[meet]
-            apart = np.bitwise_count((maps[x] ^ maps[y]).view(_U64)).sum(1, dtype=np.int64)
-            near = apart * (100 + percent) <= (n[x] + n[y]) * (100 - percent)
+            near = maps.apart(x, y) * (100 + percent) <= (n[x] + n[y]) * (100 - percent)
             found.append(np.stack([doc[x[near]], doc[y[near]]]))
         a, b = np.unique(np.sort(np.concatenate(found, 1), 0), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
@@ -359,7 +395,8 @@ def group_near_copies(
     buckets = staged(buckets.where("mixed").drop("mixed"), "buckets")
     discard(signs)
     # Texts whose buckets hold one group only have nobody left to meet.
-    maps = staged(maps.join(buckets.select("_doc").distinct(), "_doc", "left_semi"), "bucket-maps")
+    maps = maps.join(buckets.select("_doc").distinct(), "_doc", "left_semi")
+    maps = staged(maps.withColumn("map", fitted_map(F.col("map"), F.col("n"))), "bucket-maps")
     others = staged(_meetings(_blocks(buckets), maps, percent).join(stars, ["a", "b"], "left_anti"), "pairs")
     discard(buckets)
     groups = connected_components(links.unionByName(confirmed(others)))

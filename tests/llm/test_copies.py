@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sectorlens.llm import near_copies
@@ -167,3 +168,21 @@ def test_folded_maps_equal_maps_of_fewer_cells(spark):
     frame = spark.createDataFrame([(near_copies.parity_map(shingles).tolist(),)], "map array<long>")
     odd = np.bincount((shingles % np.uint64(512)).astype(np.int64), minlength=512) & 1
     assert frame.select(near_copies.folded_map(frame["map"])).first()[0] == np.packbits(odd.astype(bool)).view(np.int64).tolist()
+
+
+def test_fitted_maps_are_short_and_rule_out_no_similar_sets(spark):
+    rng = np.random.default_rng(5)
+    sets = []
+    for n in (3, 300, 330, 640, 700, 1280, 1400, 3000):
+        whole = rng.integers(0, 1 << 63, n, np.int64).astype(np.uint64)
+        # The second set is a part of the first that is just similar enough; the third has nothing of it.
+        sets += [whole, whole[: -(-n * 4 // 5)], rng.integers(0, 1 << 63, n, np.int64).astype(np.uint64)]
+    rows = [(i, len(s), near_copies.parity_map(s).tolist()) for i, s in enumerate(sets)]
+    frame = spark.createDataFrame(rows, "i long, n long, map array<long>")
+    found = frame.select("i", near_copies.fitted_map(frame["map"], frame["n"]).alias("map")).orderBy("i").toArrow()["map"]
+    maps = near_copies.FittedMaps(pa.concat_arrays(found.chunks))
+    n = np.array([len(s) for s in sets])
+    assert maps.size[n <= 320].tolist() == [4] * (n <= 320).sum() and maps.size[-3:].tolist() == [32] * 3
+    whole = np.arange(0, len(sets), 3)
+    assert (maps.apart(whole, whole + 1) * 180 <= (n[whole] + n[whole + 1]) * 20).all()
+    assert (maps.apart(whole, whole + 2) * 180 > (n[whole] + n[whole + 2]) * 20).all()
