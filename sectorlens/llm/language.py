@@ -16,6 +16,7 @@ and adds it up by the number of occurrences.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -150,8 +151,12 @@ def train(labelled: DataFrame, order: int = 4, rows_per_language: int = 2000, la
     return ContextTrees(names, grams, ns, order)
 
 
-def _has_letter(text: str | None) -> bool:
-    return any(map(str.isalpha, text or ""))
+def have_letters(column: pa.Array) -> np.ndarray:
+    """Which texts have a letter; only those without an ASCII letter are looked at character by character."""
+    data, offsets = text_bytes(column)
+    plain = (data | 32) - 97 < 26
+    spans = enumerate(pairwise(offsets.tolist()))
+    return np.array([plain[start:end].any() or any(map(str.isalpha, column[i].as_py() or "")) for i, (start, end) in spans], bool)
 
 
 def identify(docs: DataFrame, model: ContextTrees, text: str = "text") -> DataFrame:
@@ -181,11 +186,8 @@ def identify(docs: DataFrame, model: ContextTrees, text: str = "text") -> DataFr
             best, score = bits.argmin(1), np.zeros(len(column))
             if trees.languages:
                 score = 1 / np.exp2((bits.min(1, keepdims=True) - bits) / size[:, None]).sum(1)
-            ascii_letter = np.append(0, np.cumsum((data | 32) - 97 < 26))
-            plain = ascii_letter[offsets[1:]] > ascii_letter[offsets[:-1]]
-            for i in range(len(column)):
-                if not trees.languages or not (plain[i] or _has_letter(column[i].as_py())):
-                    best[i], score[i] = -1, 0.0
+            unknown = ~have_letters(column) | (not trees.languages)
+            best[unknown], score[unknown] = -1, 0.0
             out = [*batch.columns, pa.array(names[best], pa.string()), pa.array(score)]
             yield pa.RecordBatch.from_arrays(out, schema.names)
 

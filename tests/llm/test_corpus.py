@@ -6,7 +6,7 @@ from fractions import Fraction
 import pyarrow as pa
 
 from sectorlens.llm.benchmark_overlap import mark_contaminated
-from sectorlens.llm.language import count_grams, identify, train
+from sectorlens.llm.language import count_grams, have_letters, identify, train
 from sectorlens.llm.mixing import capped_targets, highest_quotients, mix_sources, take_spans
 from sectorlens.llm.sharding import shard_by_bytes
 
@@ -111,3 +111,14 @@ def test_contexts_of_long_texts_are_counted_in_little_memory():
     finally:
         tracemalloc.stop()
     assert total == 5 * 170_000 * len("somewordsoftexthere")
+
+
+def test_letters_are_found_in_little_memory():
+    texts = pa.array(["1 " * 2_000_000 + "z", None, "", "12 — 7!", "é", "[{@`"])
+    tracemalloc.start()
+    try:
+        found = have_letters(texts)
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
+    assert found.tolist() == [True, False, False, False, True, False]
