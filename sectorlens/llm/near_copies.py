@@ -17,7 +17,6 @@ parity map of each set rule out most pairs; the full sets decide on the others.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +38,9 @@ _CELL_BITS = 20
 _MAP, _FOLDED = 32, 8
 #: Words of maps that are folded as far as their sets allow, and how many shingles each word can take.
 #: More would fill the cells, so that maps of different sets look alike.
-_WIDTHS, _PER_WORD = (4, 8, 16, _MAP), 80
+_WIDTHS, _PER_WORD = (4, 8, 16), 80
+#: Sets with more shingles than this for each word get a longer map.
+_MOST_PER_WORD = 96
 #: Texts of a bucket that are compared in one piece.
 _BLOCK = 1000
 #: Bands, and bins in each; texts at 80 % share none of them once in 20 million pairs.
@@ -98,8 +99,14 @@ def rare_shingles(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.
 
 
 def parity_map(shingles: np.ndarray) -> np.ndarray:
-    """Whether each of 2048 cells holds an odd number of shingles; sets differ in at least as many shingles as cells."""
-    odd = np.bincount((shingles % _U64(64 * _MAP)).astype(np.int64), minlength=64 * _MAP) & 1
+    """Whether each of 2048 cells, or more for a long set, holds an odd number of shingles.
+
+    Sets differ in at least as many shingles as cells.
+    """
+    words = _MAP
+    while len(shingles) > words * _MOST_PER_WORD:
+        words *= 2
+    odd = np.bincount((shingles % _U64(64 * words)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
@@ -233,13 +240,17 @@ def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
 
 def folded_map(cells: Column, words: int = _FOLDED) -> Column:
     """A parity map with fewer cells: each holds an odd number of shingles if an odd number of those folded into it did."""
-    return F.array(*(reduce(Column.bitwiseXOR, (cells[k] for k in range(i, _MAP, words))) for i in range(words)))
+
+    def fold(i: Column) -> Column:
+        return F.aggregate(F.sequence(i, F.size(cells) - 1, F.lit(words)), F.lit(0).cast("long"), lambda odd, k: odd.bitwiseXOR(F.get(cells, k)))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(words - 1)), fold)
 
 
 def fitted_map(cells: Column, n: Column) -> Column:
     """A parity map with as few cells as tell sets of ``n`` shingles apart."""
     out = cells
-    for words in reversed(_WIDTHS[:-1]):
+    for words in reversed(_WIDTHS):
         out = F.when(n <= words * _PER_WORD, folded_map(cells, words)).otherwise(out)
     return out
 
@@ -250,12 +261,13 @@ class FittedMaps:
     def __init__(self, maps: pa.ListArray) -> None:
         starts, cells = maps.offsets.to_numpy().astype(np.int64), maps.values.to_numpy()
         self.size, self.folded = np.diff(starts), {}
-        for words in _WIDTHS:
+        widths = np.unique(self.size)
+        for words in widths:
             rows = np.flatnonzero(self.size >= words)
             place = np.zeros(len(self.size), np.int32)
             place[rows] = np.arange(len(rows))
             folded = np.empty((len(rows), words), np.int64)
-            for own in (w for w in _WIDTHS if w >= words):
+            for own in widths[widths >= words]:
                 of = rows[self.size[rows] == own]
                 whole = cells[starts[of, None] + np.arange(own)].reshape(-1, own // words, words)
                 folded[place[of]] = np.bitwise_xor.reduce(whole, 1)

@@ -186,3 +186,21 @@ def test_fitted_maps_are_short_and_rule_out_no_similar_sets(spark):
     whole = np.arange(0, len(sets), 3)
     assert (maps.apart(whole, whole + 1) * 180 <= (n[whole] + n[whole + 1]) * 20).all()
     assert (maps.apart(whole, whole + 2) * 180 > (n[whole] + n[whole + 2]) * 20).all()
+
+
+def test_maps_of_long_texts_rule_out_unlike_ones(spark):
+    """Half of two long texts may be the same; each set has its map, so they needn't be compared in full."""
+    rng = np.random.default_rng(6)
+    sets = []
+    for n in (3200, 5000, 9000, 20_000):
+        whole, other = (rng.integers(0, 1 << 63, n, np.int64).astype(np.uint64) for _ in range(2))
+        sets += [whole, whole[: -(-n * 4 // 5)], np.append(whole[: n // 2], other[n // 2 :])]
+    rows = [(i, len(s), near_copies.parity_map(s).tolist()) for i, s in enumerate(sets)]
+    frame = spark.createDataFrame(rows, "i long, n long, map array<long>")
+    found = frame.select("i", near_copies.fitted_map(frame["map"], frame["n"]).alias("map")).orderBy("i").toArrow()["map"]
+    maps, n, whole = near_copies.FittedMaps(pa.concat_arrays(found.chunks)), np.array([len(s) for s in sets]), np.arange(0, len(sets), 3)
+    assert (maps.apart(whole, whole + 1) * 180 <= (n[whole] + n[whole + 1]) * 20).all()
+    assert (maps.apart(whole, whole + 2) * 180 > (n[whole] + n[whole + 2]) * 20).all()
+    folded = frame.select("i", near_copies.folded_map(frame["map"]).alias("map")).orderBy("i").collect()
+    odd = [np.bincount((s % np.uint64(512)).astype(np.int64), minlength=512) & 1 for s in sets]
+    assert [r["map"] for r in folded] == [np.packbits(o.astype(bool)).view(np.int64).tolist() for o in odd]
